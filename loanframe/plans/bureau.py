@@ -153,9 +153,10 @@ def bureau_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CANON = " ".join(f"WHEN lower(trim(s)) = '{v.lower()}' THEN '{v}'" for v in BUREAU_STATUSES)
 BUREAU_LATEST_STATUS_SQL = f"""
-WITH l AS (SELECT sk_id_curr, arg_max(credit_active, (days_credit, sk_id_bureau)) AS s, max(days_credit) AS d
-           FROM bureau GROUP BY 1)
-SELECT sk_id_curr, CASE {_CANON} ELSE trim(s) END AS latest_status, d AS latest_days_credit FROM l
+WITH r AS (SELECT sk_id_curr, credit_active AS s, days_credit AS d,
+                  row_number() OVER (PARTITION BY sk_id_curr ORDER BY days_credit DESC, sk_id_bureau DESC) AS rn
+           FROM bureau)
+SELECT sk_id_curr, CASE {_CANON} ELSE trim(s) END AS latest_status, d AS latest_days_credit FROM r WHERE rn = 1
 """
 
 
