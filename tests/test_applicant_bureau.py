@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import compare_with_sql, data_dir
+from oracle import compare_with_sql, data_dir
 from loanframe.plans import applicant as A
 from loanframe.plans import bureau as B
 
