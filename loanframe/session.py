@@ -20,12 +20,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
 
 
+# Private work folders of local sessions started without spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, intermediate tables and job outputs.
 
@@ -33,17 +38,16 @@ def work_root(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh private folder, because there the
     local disk is the only storage every task can see.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    root = conf_dir or ctx_dir
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    ctx_dir = sc.getCheckpointDir()
+    root = conf_dir or _LOCAL_ROOTS.get(sc.applicationId) or ctx_dir
     if root is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="loanframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="loanframe-")
     if ctx_dir is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root.rstrip("/")
 
 
