@@ -10,7 +10,6 @@ are prefix-summed into per-bucket offsets. Equal keys always land in the same bu
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,34 +25,44 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _count_below(bounds: Sequence[float]) -> Column:
-    """How many of the (sorted, distinct) bounds lie strictly below the key."""
-    parts = [(F.lit(float(b)) < F.col(_KEY)).cast("int") for b in bounds]
-    return reduce(lambda a, b: a + b, parts, F.lit(0))
+def _position(work: DataFrame, bounds: Column, n: int) -> DataFrame:
+    """Add how many of the sorted, distinct bounds (at most ``n - 1``) lie strictly below the key.
 
-
-def _with_buckets(work: DataFrame, groups: Sequence[str], n: int, max_groups: int = 4096) -> DataFrame:
-    """Bucket id from quantile bounds; the bounds (n per group, few groups) are small literals."""
+    A binary search unrolled into ``log2(n)`` projections of array lookups, so each row costs
+    a few comparisons however many buckets there are.
+    """
+    key = F.col(_KEY)
+    work = work.withColumns({"_rk_b": bounds, _BKT: F.lit(0)})
+    step = 1
+    while step * 2 < n:
+        step *= 2
+    while step >= 1:
+        probe = F.col(_BKT) + F.lit(step)
+        below = (probe <= F.size("_rk_b")) & (F.element_at("_rk_b", probe) < key)
+        work = work.withColumn(_BKT, F.when(below, probe).otherwise(F.col(_BKT)))
+        step //= 2
+    return work.drop("_rk_b")
+
+
+def _with_buckets(work: DataFrame, groups: Sequence[str], n: int) -> DataFrame:
+    """Bucket id from approximate quantile bounds (n - 1 per group)."""
     if n == 1:
         return work.withColumn(_BKT, F.lit(0))
     probs = [i / n for i in range(1, n)]
     if not groups:
-        bounds = work.approxQuantile(_KEY, probs, 1.0 / (4 * n))
-        return work.withColumn(_BKT, _count_below(sorted(set(bounds))))
-    rows = (
-        work.groupBy(*groups)
-        .agg(F.percentile_approx(F.col(_KEY), F.array(*[F.lit(p) for p in probs]), 40 * n).alias("b"))
-        .limit(max_groups + 1)
-        .collect()
+        bounds = sorted(set(work.approxQuantile(_KEY, probs, 1.0 / (4 * n))))
+        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+        return _position(work, arr, n)
+    # Quantiles come back in ascending order, so the distinct bounds stay sorted.
+    per_group = work.groupBy(*groups).agg(
+        F.array_distinct(F.percentile_approx(F.col(_KEY), F.array(*[F.lit(p) for p in probs]), 40 * n)).alias("_rk_g")
     )
-    if len(rows) > max_groups:
-        raise ValueError(f"running totals support at most {max_groups} groups")
-    expr = None
-    for r in rows:
-        cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.lit(r[g])) for g in groups])
-        bucket = _count_below(sorted(set(x for x in (r["b"] or []) if x is not None)))
-        expr = F.when(cond, bucket) if expr is None else expr.when(cond, bucket)
-    return work.withColumn(_BKT, F.lit(0) if expr is None else expr.otherwise(F.lit(0)))
+    renamed = per_group.select(*[F.col(g).alias(f"_rk_g{i}") for i, g in enumerate(groups)], "_rk_g")
+    # One row per group with n - 1 bounds: small, so adaptive execution broadcasts it.
+    # Null-safe, so a null group is ranked like any other.
+    cond = [work[g].eqNullSafe(renamed[f"_rk_g{i}"]) for i, g in enumerate(groups)]
+    work = work.join(renamed, cond, "inner").drop(*[f"_rk_g{i}" for i in range(len(groups))])
+    return _position(work, F.col("_rk_g"), n).drop("_rk_g")
 
 
 def _text_key(col: Column) -> Column:
@@ -93,9 +102,12 @@ def running_totals(
     totals = work.groupBy(*groups, _BKT).agg(*[F.sum(f"_rk_v_{n}").alias(f"_rk_t_{n}") for n in sums])
     before = Window.partitionBy(*groups).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups, _BKT, *[F.coalesce(F.sum(f"_rk_t_{n}").over(before), F.lit(0)).alias(f"_rk_o_{n}") for n in sums]
+        *[F.col(g).alias(f"_rk_j{i}") for i, g in enumerate(groups)],
+        F.col(_BKT).alias("_rk_jb"),
+        *[F.coalesce(F.sum(f"_rk_t_{n}").over(before), F.lit(0)).alias(f"_rk_o_{n}") for n in sums],
     )
-    out = local.join(offsets, [*groups, _BKT], "inner")
+    cond = [local[g].eqNullSafe(offsets[f"_rk_j{i}"]) for i, g in enumerate(groups)]
+    out = local.join(offsets, [*cond, local[_BKT] == offsets["_rk_jb"]], "inner")
     out = out.withColumns({n: F.col(f"_rk_l_{n}") + F.col(f"_rk_o_{n}") for n in sums})
     return out.drop(*[c for c in out.columns if c.startswith("_rk_")])
 
