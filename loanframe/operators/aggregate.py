@@ -96,11 +96,14 @@ def category_lists(df: DataFrame, columns: Sequence[str], max_categories: int =
         ).alias("kv")
     ).select("kv.name", "kv.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    sizes = {r["name"]: r["n"] for r in distinct.groupBy("name").agg(F.count("*").alias("n")).collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_many:
-        raise ValueError(f"too many categories for per-value columns: {too_many} (limit {max_categories})")
+    # One bounded collect: if every column holds at most max_categories values there are at
+    # most len(columns) * max_categories rows, so one row more proves some column is over.
+    bound = len(columns) * max_categories
+    rows = distinct.limit(bound + 1).collect()
     lists: dict[str, list[str]] = {c: [] for c in columns}
-    for r in distinct.collect():
+    for r in rows:
         lists[r["name"]].append(r["value"])
+    too_many = {c: len(v) for c, v in lists.items() if len(v) > max_categories}
+    if too_many or len(rows) > bound:
+        raise ValueError(f"too many categories for per-value columns: {too_many or 'some column'} (limit {max_categories})")
     return {c: sorted(v) for c, v in lists.items()}

@@ -58,10 +58,11 @@ def apply_text_codes(
     def value(c):
         return F.coalesce(F.col(c).cast("string"), F.lit("nan")) if kind == "sorted" else F.col(c)
 
-    n = codes.count()
-    if n <= max_literal:
+    # One bounded collect decides between literal maps and joins.
+    rows = codes.limit(max_literal + 1).collect()
+    if len(rows) <= max_literal:
         table: dict[str, dict[str, int]] = {c: {} for c in columns}
-        for r in codes.collect():
+        for r in rows:
             table.setdefault(r["name"], {})[r["value"]] = r["code"]
         out = {}
         for c in columns:
