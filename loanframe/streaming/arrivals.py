@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanframe.sources.sinks import path_exists, read_keyed, upsert_latest
+from loanframe.streaming.source import prefer_rocksdb_state
 
 LATE_AFTER_DAYS = 15
 
@@ -26,6 +27,7 @@ def start_daily_arrivals(
     dedupe_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
+    prefer_rocksdb_state(spark)
     month_first = f"{out_dir}/month_first"
     counts = f"{out_dir}/batch_counts"
     # Watermarks need a zoned timestamp; the copy is a function of loaded_at, so it does

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanframe.sources.sinks import read_keyed, upsert_latest
+from loanframe.streaming.source import prefer_rocksdb_state
 
 STATE_COLUMNS = ("sk_id_prev", "sk_id_curr", "n_months", "latest_month", "latest_status", "max_dpd")
 
@@ -40,6 +41,7 @@ def start_loan_state(
     spark: SparkSession, deliveries: DataFrame, state_table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Run the aggregation and merge each batch's updated loans into ``state_table``."""
+    prefer_rocksdb_state(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))

@@ -32,3 +32,18 @@ def delivery_stream(
     else:
         reader = reader.option("maxBytesPerTrigger", int(bytes_per_batch or wave_bytes(spark)))
     return reader.parquet(folder)
+
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) rather
+    than in executor heap, unless the session already names a state store provider.
+
+    Per-loan state grows with the number of loans, which heap-backed state cannot hold at
+    scale. The provider is recorded in a query's checkpoint, so a restarted query keeps it.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
