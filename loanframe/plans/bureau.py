@@ -35,10 +35,17 @@ def bureau_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, data_dir, "bureau"), "sk_id_bureau")
 
 
-def active_sums(bureau: DataFrame) -> DataFrame:
-    """Per applicant with an active credit: count, sums of credit/annuity/debt, mean limit."""
+def active_sums(bureau: DataFrame, collapse: bool = False) -> DataFrame:
+    """Per applicant with an active credit: count, sums of credit/annuity/debt, mean limit.
+
+    With ``collapse`` the rows are raw deliveries: copies are identical, so the status
+    filter runs first and only active credits are shuffled to collapse their copies.
+    """
+    active = bureau.where(is_active())
+    if collapse:
+        active = distinct_rows(active, "sk_id_bureau")
     return (
-        bureau.where(is_active())
+        active
         .groupBy(KEY)
         .agg(
             F.count("*").alias("active_count"),
@@ -52,7 +59,7 @@ def active_sums(bureau: DataFrame) -> DataFrame:
 
 def bureau_active_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over credits reported as active, per applicant (orphan keys included)."""
-    return active_sums(bureau_rows(spark, data_dir))
+    return active_sums(read_table(spark, data_dir, "bureau"), collapse=True)
 
 
 _BUREAU_DISTINCT = "(SELECT DISTINCT * FROM bureau)"
@@ -69,7 +76,7 @@ GROUP BY sk_id_curr
 
 def active_credit_income_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active credit, debt and mean limit over income, driven by the bureau aggregate."""
-    sums = active_sums(bureau_rows(spark, data_dir))
+    sums = active_sums(read_table(spark, data_dir, "bureau"), collapse=True)
     income = applicants(spark, data_dir, ["amt_income_total"]).select(KEY, "amt_income_total")
     joined = sums.join(income, KEY, "left")
     return joined.select(
