@@ -1,13 +1,14 @@
 """Features from credits that other lenders report (the bureau table).
 
-Re-delivered bureau rows are exact copies sharing ``sk_id_bureau``, so collapsing them
-hashes only that key. Statuses are matched after trimming and case folding. Every
+Re-delivered bureau rows are exact copies sharing ``sk_id_bureau``; each job collapses
+them over only the columns it uses (see ``bureau_rows``). Statuses are matched after trimming and case folding. Every
 per-applicant statistic is one hash aggregate with map-side partial results, which keeps
 an applicant owning a large share of the rows from overloading one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,18 @@ def is_bad():
     return in_folded("credit_active", ("bad debt", "sold"))
 
 
-def bureau_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bureau credits with re-deliveries collapsed (one row per sk_id_bureau)."""
-    return distinct_rows(read_table(spark, data_dir, "bureau"), "sk_id_bureau")
+def bureau_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Bureau credits with re-deliveries collapsed (one row per sk_id_bureau).
+
+    Copies are whole-row identical, so the collapse groups on the credit id, the applicant
+    key and the ``columns`` a job needs (all columns when not given). The scan reads only
+    those columns, and grouping on them stays a hash aggregate; keeping one row per id
+    with ``first`` over text columns would be planned as a sort-based aggregate.
+    """
+    rows = read_table(spark, data_dir, "bureau")
+    if columns is not None:
+        rows = rows.select("sk_id_bureau", KEY, *[c for c in columns if c not in ("sk_id_bureau", KEY)])
+    return rows.distinct()
 
 
 def active_sums(bureau: DataFrame, collapse: bool = False) -> DataFrame:
@@ -100,7 +110,8 @@ FROM s LEFT JOIN i USING (sk_id_curr)
 
 def bureau_overdue_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits with an overdue amount above zero, per applicant present in bureau."""
-    return bureau_rows(spark, data_dir).groupBy(KEY).agg(count_where(F.col("amt_credit_sum_overdue") > 0, "has_over_due"))
+    rows = bureau_rows(spark, data_dir, ["amt_credit_sum_overdue"])
+    return rows.groupBy(KEY).agg(count_where(F.col("amt_credit_sum_overdue") > 0, "has_over_due"))
 
 
 BUREAU_OVERDUE_COUNT_SQL = f"""
@@ -110,7 +121,7 @@ SELECT sk_id_curr, count(*) FILTER (WHERE amt_credit_sum_overdue > 0) AS has_ove
 
 def bureau_bad_credit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits in bad debt or sold status, per applicant present in bureau."""
-    return bureau_rows(spark, data_dir).groupBy(KEY).agg(count_where(is_bad(), "bad_past_credit"))
+    return bureau_rows(spark, data_dir, ["credit_active"]).groupBy(KEY).agg(count_where(is_bad(), "bad_past_credit"))
 
 
 BUREAU_BAD_CREDIT_COUNT_SQL = f"""
@@ -175,7 +186,7 @@ def credit_counts(bureau: DataFrame) -> DataFrame:
 
 def bureau_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and all bureau credits attached to every applicant, 0 when none."""
-    counts = credit_counts(bureau_rows(spark, data_dir))
+    counts = credit_counts(bureau_rows(spark, data_dir, ["credit_active"]))
     people = applicants(spark, data_dir, []).select(KEY)
     return people.join(counts, KEY, "left").select(
         KEY,
@@ -195,7 +206,7 @@ FROM a LEFT JOIN c ON a.sk_id_curr = c.sk_id_curr
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit count and the share of each of the five canonical statuses."""
-    b = bureau_rows(spark, data_dir)
+    b = bureau_rows(spark, data_dir, ["credit_active"])
     key = folded("credit_active")
     shares = [
         F.avg(F.coalesce((key == F.lit(s.lower())).cast("double"), F.lit(0.0))).alias(f"bureau_share_{snake(s)}")
@@ -217,7 +228,7 @@ def credit_count_on_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-applicant count is joined back rather than computed by a window, so the rows
     of a very large applicant are not gathered into one task (skew-join splitting applies).
     """
-    b = bureau_rows(spark, data_dir).select("sk_id_bureau", KEY)
+    b = bureau_rows(spark, data_dir, [])
     counts = b.groupBy(KEY).agg(F.count("*").alias("applicant_credit_count"))
     return b.join(counts, KEY, "inner").select("sk_id_bureau", KEY, "applicant_credit_count")
 
@@ -234,7 +245,7 @@ STATUS_CODES = {"Closed": 0, "Active": 1, "Sold": 2, "Bad debt": 3, "UNK": 4}
 
 def credit_active_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status recoded to its ordinal; any status outside the five fails the job."""
-    b = bureau_rows(spark, data_dir)
+    b = bureau_rows(spark, data_dir, ["credit_active"])
     return b.select("sk_id_bureau", recode("credit_active", STATUS_CODES, on_unknown="error").alias("credit_active_code"))
 
 

@@ -148,7 +148,7 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "contact_count": row_sum(CONTACT_FLAGS).cast("int"),
     }
     out = people.withColumns(added)
-    counts = credit_counts(bureau_rows(spark, data_dir))
+    counts = credit_counts(bureau_rows(spark, data_dir, ["credit_active"]))
     out = out.join(counts, KEY, "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("num_active_cbs", "num_credit_bureau_loans")}
     )

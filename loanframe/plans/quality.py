@@ -71,7 +71,7 @@ FROM application_test
 def applicant_detail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per applicant in each detail table (repeats collapsed), 0 when none."""
     people = applicants(spark, data_dir, []).select(KEY)
-    n_bureau = bureau_rows(spark, data_dir).groupBy(KEY).agg(F.count("*").alias("n_bureau"))
+    n_bureau = bureau_rows(spark, data_dir, []).groupBy(KEY).agg(F.count("*").alias("n_bureau"))
     n_prev = read_table(spark, data_dir, "previous_application").groupBy(KEY).agg(F.count("*").alias("n_prev"))
     n_pos = distinct_rows(read_table(spark, data_dir, "pos_cash_balance")).groupBy(KEY).agg(F.count("*").alias("n_pos"))
     card = read_table(spark, data_dir, "credit_card_balance").select(KEY, "sk_id_prev", "months_balance").distinct()
@@ -201,7 +201,9 @@ def credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant: bureau counts and active debt, previous-application count and refusal
     share, mean point-of-sale delay, mean card utilization and debt-to-income."""
     people = applicants(spark, data_dir, ["amt_income_total"]).select(KEY, "amt_income_total")
-    b = bureau_rows(spark, data_dir)
+    b = bureau_rows(
+        spark, data_dir, ["credit_active", "amt_credit_sum", "amt_annuity", "amt_credit_sum_debt", "amt_credit_sum_limit"]
+    )
     parts = [
         credit_counts(b),
         active_sums(b).select(KEY, "active_sum_debt"),
