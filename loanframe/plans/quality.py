@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from loanframe.functions.exprs import ratio, row_mean
 from loanframe.operators.aggregate import distinct_rows
 from loanframe.plans.balances import card_utilization, pos_monthly_means
-from loanframe.plans.bureau import active_sums, bureau_rows, credit_counts
+from loanframe.plans.bureau import bureau_rows, is_active
 from loanframe.plans.previous import prev_app_status_shares
 from loanframe.session import fresh_dir
 from loanframe.sources.sinks import format_score, read_keyed, upsert_latest, write_scores
@@ -201,12 +201,18 @@ def credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant: bureau counts and active debt, previous-application count and refusal
     share, mean point-of-sale delay, mean card utilization and debt-to-income."""
     people = applicants(spark, data_dir, ["amt_income_total"]).select(KEY, "amt_income_total")
-    b = bureau_rows(
-        spark, data_dir, ["credit_active", "amt_credit_sum", "amt_annuity", "amt_credit_sum_debt", "amt_credit_sum_limit"]
+    # Counts and active debt in one aggregate over the collapsed credits: one shuffle.
+    active = is_active()
+    n_active = F.count(F.when(active, F.lit(1)))
+    bureau = bureau_rows(spark, data_dir, ["credit_active", "amt_credit_sum_debt"]).groupBy(KEY).agg(
+        n_active.alias("num_active_cbs"),
+        F.count("*").alias("num_credit_bureau_loans"),
+        F.when(n_active > 0, F.coalesce(F.sum(F.when(active, F.col("amt_credit_sum_debt"))), F.lit(0.0)))
+        .cast("double")
+        .alias("active_sum_debt"),
     )
     parts = [
-        credit_counts(b),
-        active_sums(b).select(KEY, "active_sum_debt"),
+        bureau,
         prev_app_status_shares(spark, data_dir).select(KEY, "prev_count", "prev_share_refused"),
         pos_monthly_means(spark, data_dir).select(KEY, "pos_mean_sk_dpd"),
         card_utilization(spark, data_dir).select(KEY, "mean_utilization"),
