@@ -174,20 +174,16 @@ CARD_COLUMNS = (
 )
 
 
-def card_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_balance_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge card deliveries into a table keyed by (loan, month) where the latest delivery wins.
 
-    The deliveries are merged in two passes (older load dates first, then the rest, then the
-    whole table again) to exercise the merge: the result equals a single merge.
+    ``target`` is the keyed table (a fresh one under the work folder when not given). The
+    merge keeps the largest ``loaded_at`` per key, so batches may arrive in any order and a
+    repeated merge changes nothing; only the hash buckets the deliveries touch are rewritten.
     """
-    target = fresh_dir(spark, "card_balance")
+    target = target or fresh_dir(spark, "card_balance")
     rows = read_table(spark, data_dir, "credit_card_balance").select(*CARD_COLUMNS)
-    median_load = rows.approxQuantile("months_balance", [0.5], 0.01)
-    split = median_load[0] if median_load else 0
-    keys, order = ["sk_id_prev", "months_balance"], ["loaded_at"]
-    upsert_latest(spark, rows.where(F.col("months_balance") <= split), target, keys, order)
-    upsert_latest(spark, rows.where(~(F.col("months_balance") <= split)), target, keys, order)
-    upsert_latest(spark, rows, target, keys, order)
+    upsert_latest(spark, rows, target, ["sk_id_prev", "months_balance"], ["loaded_at"])
     return read_keyed(spark, target).select(*CARD_COLUMNS)
 
 
