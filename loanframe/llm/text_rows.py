@@ -40,6 +40,7 @@ def map_texts(
     """
     keep = list(keep)
     schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in keep] + [T.StructField(n, SPARK_TYPES[t]) for n, t in fields.items()])
+    at_text = keep.index(text) if text in keep else len(keep)
     kinds, names = [ARROW_TYPES[t] for t in fields.values()], [*keep, *fields]
 
     def run(batches):
@@ -47,12 +48,12 @@ def map_texts(
         for whole in batches:
             for at in range(0, whole.num_rows, SLICE_ROWS):
                 part = whole.slice(at, SLICE_ROWS)
-                texts = ["" if t is None else t for t in part.column(len(keep)).to_pylist()]
+                texts = ["" if t is None else t for t in part.column(at_text).to_pylist()]
                 out = [pa.array(c, k) for c, k in zip(fn(texts), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *out], names=names)
 
-    # The text column gets a place of its own, so it may also be one of the kept columns.
-    return df.select(*[df[c] for c in keep], df[text].alias("_text")).mapInArrow(run, schema)
+    extra = [] if text in keep else [df[text].alias("_text")]
+    return df.select(*[df[c] for c in keep], *extra).mapInArrow(run, schema)
 
 
 def save(df: DataFrame, kind: str) -> DataFrame:
