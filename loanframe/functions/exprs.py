@@ -62,9 +62,14 @@ def flag_gt(col: Column | str, threshold: float = 0) -> Column:
     return F.coalesce((_c(col) > F.lit(threshold)).cast("int"), F.lit(0))
 
 
+def trimmed(col: Column | str) -> Column:
+    """Text without surrounding white space: blanks, tabs and line ends."""
+    return F.btrim(_c(col), F.lit(" \t\n\r\f\v"))
+
+
 def folded(col: Column | str) -> Column:
     """Text trimmed of surrounding white space and lower-cased, for case-blind matching."""
-    return F.lower(F.trim(_c(col)))
+    return F.lower(trimmed(col))
 
 
 def in_folded(col: Column | str, values: Iterable[str]) -> Column:
@@ -75,14 +80,14 @@ def in_folded(col: Column | str, values: Iterable[str]) -> Column:
 def canonical_status(col: Column | str, spellings: Iterable[str] = BUREAU_STATUSES, keep_other: bool = True) -> Column:
     """Canonical spelling of a status matched case-blind after trimming.
 
-    A value that matches none stays as trimmed text when ``keep_other``, else becomes null.
+    A value that matches none stays as it is when ``keep_other``, else becomes null.
     """
     key = folded(col)
     expr = None
     for s in spellings:
         cond = key == F.lit(s.lower())
         expr = F.when(cond, F.lit(s)) if expr is None else expr.when(cond, F.lit(s))
-    other = F.trim(_c(col)) if keep_other else F.lit(None).cast("string")
+    other = _c(col) if keep_other else F.lit(None).cast("string")
     return expr.otherwise(other)
 
 

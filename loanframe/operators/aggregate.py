@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import snake
@@ -83,10 +83,10 @@ def latest_of(order: Sequence[Column | str], values: Mapping[str, Column | str],
 
 
 def category_lists(df: DataFrame, columns: Sequence[str], max_categories: int = 200) -> dict[str, list[str]]:
-    """Distinct non-null values of each text column, sorted, for one-hot and share features.
+    """The most frequent non-null values of each text column, sorted, for one-hot and share features.
 
-    Runs one distributed distinct over the unpivoted columns; fails when a column holds
-    more than ``max_categories`` values rather than building an unbounded number of columns.
+    A column with more than ``max_categories`` values keeps that many; the caller gives the
+    others a common class. At most columns x max_categories rows reach the driver.
     """
     if not columns:
         return {}
@@ -95,15 +95,9 @@ def category_lists(df: DataFrame, columns: Sequence[str], max_categories: int =
             F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
         ).alias("kv")
     ).select("kv.name", "kv.value")
-    distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    # One bounded collect: if every column holds at most max_categories values there are at
-    # most len(columns) * max_categories rows, so one row more proves some column is over.
-    bound = len(columns) * max_categories
-    rows = distinct.limit(bound + 1).collect()
+    order = Window.partitionBy("name").orderBy(F.desc("count"), "value")
+    counts = stacked.where(F.col("value").isNotNull()).groupBy("name", "value").count()
     lists: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in counts.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= max_categories).collect():
         lists[r["name"]].append(r["value"])
-    too_many = {c: len(v) for c, v in lists.items() if len(v) > max_categories}
-    if too_many or len(rows) > bound:
-        raise ValueError(f"too many categories for per-value columns: {too_many or 'some column'} (limit {max_categories})")
     return {c: sorted(v) for c, v in lists.items()}

@@ -326,3 +326,21 @@ def approx_income_deciles(spark: SparkSession, data_dir: str, accuracy: int = 10
     return q.select(F.posexplode("q").alias("i", "income")).select(
         (F.col("i") + 1).cast("int").alias("decile"), F.col("income").cast("double")
     )
+
+
+DAY_OFFSETS = ("days_birth", "days_employed", "days_registration", "days_id_publish", "days_last_phone_change")
+
+
+def day_offset_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed distance of each day offset from its mean over training applicants; "no value" counts as the mean."""
+    real = [F.avg(F.when(F.col(c) < DAY_SENTINEL, F.col(c).cast("double"))).alias(c) for c in DAY_OFFSETS]
+    means = _train(spark, data_dir).agg(*real).first()
+    apart = lambda c: F.when(F.col(c) >= DAY_SENTINEL, F.lit(0.0)).otherwise(F.col(c) - F.lit(means[c]).cast("double"))
+    return applicants(spark, data_dir, DAY_OFFSETS).select(KEY, *[apart(c).alias(f"dist_from_mean_{c}") for c in DAY_OFFSETS])
+
+
+DAY_OFFSET_DISTANCE_SQL = f"""
+WITH m AS (SELECT {", ".join(f"avg({c}) FILTER (WHERE {c} < 365243) AS m_{c}" for c in DAY_OFFSETS)} FROM application_train),
+a AS (SELECT sk_id_curr, {", ".join(DAY_OFFSETS)} FROM application_train UNION ALL SELECT sk_id_curr, {", ".join(DAY_OFFSETS)} FROM application_test)
+SELECT sk_id_curr, {", ".join(f"CASE WHEN {c} >= 365243 THEN 0.0 ELSE {c} - m_{c} END AS dist_from_mean_{c}" for c in DAY_OFFSETS)} FROM a, m
+"""

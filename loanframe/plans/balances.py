@@ -8,7 +8,9 @@ Card rows may be restated later: for each (loan, month) only the delivery with t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import ratio
@@ -27,9 +29,12 @@ def pos_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos_cash_balance")
 
 
-def valid_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of every (sk_id_prev, months_balance)."""
-    return latest_per_key(read_table(spark, data_dir, "credit_card_balance"), CARD_KEY, ["loaded_at"])
+def valid_card_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest delivery of every (sk_id_prev, months_balance); only ``columns`` besides the keys, if given."""
+    rows = read_table(spark, data_dir, "credit_card_balance")
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys([*CARD_KEY, KEY, "loaded_at", *columns]))
+    return latest_per_key(rows, CARD_KEY, ["loaded_at"])
 
 
 def pos_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ _VALID_CARD = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sk_id
 
 def card_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct card loans and statuses (null as a class) among valid rows, per applicant."""
-    return valid_card_rows(spark, data_dir).groupBy(KEY).agg(
+    return valid_card_rows(spark, data_dir, ["name_contract_status"]).groupBy(KEY).agg(
         F.count_distinct("sk_id_prev").alias("card_n_loans"), distinct_with_null("name_contract_status", "card_n_status")
     )
 
@@ -81,7 +86,7 @@ FROM (SELECT DISTINCT * FROM pos_cash_balance) GROUP BY 1
 
 def card_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid loan-months and the mean of balance, drawing, payment and delay columns, per applicant."""
-    rows = valid_card_rows(spark, data_dir)
+    rows = valid_card_rows(spark, data_dir, CARD_MEAN_COLUMNS)
     return rows.groupBy(KEY).agg(F.count("*").alias("card_months"), *group_mean(CARD_MEAN_COLUMNS, prefix="card_"))
 
 
@@ -110,7 +115,7 @@ FROM (SELECT DISTINCT * FROM pos_cash_balance) GROUP BY 1
 
 def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and maximum of balance over credit limit across valid loan-months."""
-    rows = valid_card_rows(spark, data_dir).withColumn("_u", ratio("amt_balance", "amt_credit_limit_actual"))
+    rows = valid_card_rows(spark, data_dir, ["amt_balance", "amt_credit_limit_actual"]).withColumn("_u", ratio("amt_balance", "amt_credit_limit_actual"))
     return rows.groupBy(KEY).agg(F.avg("_u").alias("mean_utilization"), F.max("_u").alias("max_utilization"))
 
 
@@ -126,3 +131,54 @@ def approx_distinct_loans(spark: SparkSession, data_dir: str, rsd: float = 0.02)
         F.approx_count_distinct("sk_id_prev", rsd).cast("bigint").alias("approx_loans"),
         F.approx_count_distinct("name_contract_status", rsd).cast("bigint").alias("approx_status"),
     )
+
+
+def card_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant, the share of valid card months paid at or above the minimum instalment, and the mean
+    payment over receivable. Months where a needed amount is missing (or the receivable is 0) are left out."""
+    paid, least = F.col("amt_payment_total_current"), F.col("amt_inst_min_regularity")
+    rows = valid_card_rows(spark, data_dir, ["amt_payment_total_current", "amt_inst_min_regularity", "amt_total_receivable"])
+    return rows.groupBy(KEY).agg(
+        F.avg((paid >= least).cast("double")).alias("share_min_paid"),
+        F.avg(ratio("amt_payment_total_current", "amt_total_receivable")).alias("mean_payment_ratio"),
+    )
+
+
+CARD_PAYMENT_BEHAVIOUR_SQL = f"""
+SELECT sk_id_curr, avg(CAST(amt_payment_total_current >= amt_inst_min_regularity AS INTEGER)) AS share_min_paid,
+       avg(amt_payment_total_current / nullif(amt_total_receivable, 0)) AS mean_payment_ratio
+FROM {_VALID_CARD} WHERE sk_id_curr IS NOT NULL GROUP BY 1
+"""
+
+
+def loan_delinquency_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans ever 30 days past due, by the loan's first month and its age.
+
+    Each loan is reduced to its months and its first bad month (a few hundred at most), so the
+    curves are running sums over a table of vintages and ages.
+    """
+    pos = pos_rows(spark, data_dir).select(F.lit("pos").alias("source"), "sk_id_prev", "months_balance", "sk_dpd")
+    card = valid_card_rows(spark, data_dir, ["sk_dpd"]).select(F.lit("card").alias("source"), "sk_id_prev", "months_balance", "sk_dpd")
+    loans = pos.union(card).groupBy("source", "sk_id_prev").agg(
+        F.min("months_balance").alias("vintage"),
+        F.min(F.when(F.col("sk_dpd") >= 30, F.col("months_balance"))).alias("bad"),
+        F.collect_set("months_balance").alias("months"),
+    )
+    seen = loans.select("source", "vintage", F.explode("months").alias("month"), (F.col("month") == F.col("bad")).alias("turns"))
+    by_age = seen.groupBy("source", "vintage", (F.col("month") - F.col("vintage")).alias("age")).agg(F.count(F.when(F.col("turns"), 1)).alias("_bad"))
+    sizes = loans.groupBy("source", "vintage").agg(F.count("*").alias("n_loans"))
+    upto = Window.partitionBy("source", "vintage").orderBy("age")
+    return by_age.withColumn("n_ever_30", F.sum("_bad").over(upto)).join(sizes, ["source", "vintage"]).select(
+        "source", "vintage", "age", "n_loans", "n_ever_30", (F.col("n_ever_30") / F.col("n_loans")).alias("share_ever_30")
+    )
+
+
+LOAN_DELINQUENCY_VINTAGES_SQL = f"""
+WITH r AS (SELECT 'pos' AS source, sk_id_prev, months_balance AS m, sk_dpd FROM pos_cash_balance
+           UNION ALL SELECT 'card', sk_id_prev, months_balance, sk_dpd FROM {_VALID_CARD}),
+l AS (SELECT source, sk_id_prev, min(m) AS vintage, min(m) FILTER (WHERE sk_dpd >= 30) AS bad FROM r GROUP BY ALL),
+a AS (SELECT DISTINCT source, vintage, m - vintage AS age FROM r JOIN l USING (source, sk_id_prev))
+SELECT source, vintage, age, count(*) AS n_loans, count(*) FILTER (WHERE bad - vintage <= age) AS n_ever_30,
+       count(*) FILTER (WHERE bad - vintage <= age) / count(*) AS share_ever_30
+FROM a JOIN l USING (source, vintage) GROUP BY ALL
+"""

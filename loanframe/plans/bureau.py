@@ -174,7 +174,7 @@ BUREAU_LATEST_STATUS_SQL = f"""
 WITH r AS (SELECT sk_id_curr, credit_active AS s, days_credit AS d,
                   row_number() OVER (PARTITION BY sk_id_curr ORDER BY days_credit DESC, sk_id_bureau DESC) AS rn
            FROM bureau)
-SELECT sk_id_curr, CASE {_CANON} ELSE trim(s) END AS latest_status, d AS latest_days_credit FROM r WHERE rn = 1
+SELECT sk_id_curr, CASE {_CANON} ELSE s END AS latest_status, d AS latest_days_credit FROM r WHERE rn = 1
 """
 
 
@@ -281,6 +281,7 @@ def clean_bureau(spark: SparkSession, data_dir: str, out_dir: str) -> CleanBurea
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     people = applicants(spark, data_dir, []).select(KEY)
     orphans = clean.join(people, KEY, "left_anti").count()
+    spark.createDataFrame([(orphans,)], "orphan_rows long").write.mode("errorifexists").parquet(f"{out_dir}/orphans")
     return CleanBureau(f"{out_dir}/clean", f"{out_dir}/quarantine", orphans, quarantine.count())
 
 
@@ -304,3 +305,31 @@ c AS (SELECT *, CASE {" ".join(f"WHEN lower(trim(credit_active)) = '{v.lower()}'
 SELECT {", ".join("canon AS credit_active" if c == "credit_active" else c for c in BUREAU_CLEAN_COLUMNS)}
 FROM c WHERE credit_active IS NULL OR canon IS NOT NULL
 """
+
+
+def bureau_credit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant, mean and smallest number of days between credit openings, and the share of credits
+    still active past their end date.
+
+    The mean gap follows from the first and last opening. The smallest one needs only the
+    distinct days, of which an applicant has a few thousand at most whatever the number of credits.
+    """
+    rows = bureau_rows(spark, data_dir, ["days_credit", "days_credit_enddate", "credit_active"])
+    late = is_active() & (F.col("days_credit_enddate") < 0)
+    each = rows.groupBy(KEY).agg(
+        F.count("days_credit").alias("n"), F.min("days_credit").alias("a"), F.max("days_credit").alias("b"),
+        F.array_sort(F.collect_set("days_credit")).alias("days"), F.avg(F.coalesce(late, F.lit(False)).cast("double")).alias("share_open_past_end"),
+    )
+    gaps = F.zip_with(F.slice("days", 2, F.size("days")), F.slice("days", 1, F.size("days") - 1), lambda later, day: later - day)
+    least = F.when(F.col("n") > F.size("days"), F.lit(0)).when(F.col("n") > 1, F.array_min(gaps))
+    mean = F.when(F.col("n") > 1, (F.col("b") - F.col("a")) / (F.col("n") - 1))
+    return each.select(KEY, mean.alias("mean_gap_days"), least.cast("bigint").alias("min_gap_days"), "share_open_past_end")
+
+
+BUREAU_CREDIT_TIMELINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bureau),
+g AS (SELECT *, days_credit - lag(days_credit) OVER (PARTITION BY sk_id_curr ORDER BY days_credit) AS gap FROM d)
+SELECT sk_id_curr, avg(gap) AS mean_gap_days, min(gap) AS min_gap_days,
+       avg(CASE WHEN lower(trim(credit_active)) = 'active' AND days_credit_enddate < 0 THEN 1.0 ELSE 0.0 END) AS share_open_past_end
+FROM g GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanframe.functions.exprs import folded
 from loanframe.operators.encode import FirstSeenIndex, FrequencyEncode, SortedIndex, ValueEncode
 from loanframe.operators.ranking import top_k
 from loanframe.sources.tables import KEY, applicants, read_table
@@ -73,7 +74,7 @@ SELECT sk_id_curr, occupation_mean_income FROM a LEFT JOIN m USING (occupation_t
 
 
 def _org_folded() -> F.Column:
-    return F.lower(F.trim(F.col("organization_type")))
+    return folded("organization_type")
 
 
 def top_organizations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

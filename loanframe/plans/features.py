@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import null_count, row_sum, snake
-from loanframe.operators.aggregate import category_lists
+from loanframe.operators.aggregate import category_lists, distinct_rows
 from loanframe.operators.centers import CenterStats
 from loanframe.operators.ranking import row_numbers
 from loanframe.plans.applicant import (
     AMOUNTS, BUILDING_COLUMNS, CONTACT_FLAGS, abs_distance_columns, ratio_columns,
 )
+from loanframe.plans.balances import valid_card_rows
 from loanframe.plans.bureau import bureau_rows, credit_counts
 from loanframe.sources.tables import KEY, LABEL, applicants, numeric_columns, read_table, text_columns
 
@@ -52,7 +53,7 @@ def fit_text_codes(train: DataFrame, columns: Sequence[str], kind: str = "first_
 
 
 def apply_text_codes(
-    df: DataFrame, codes: DataFrame, columns: Sequence[str], kind: str = "first_seen", max_literal: int = 100_000
+    df: DataFrame, codes: DataFrame, columns: Sequence[str], kind: str = "first_seen", max_literal: int = 5_000
 ) -> DataFrame:
     """Replace each text column by its code; unseen values (and nulls for first_seen) get -1."""
     def value(c):
@@ -104,13 +105,21 @@ def detail_profile(detail: DataFrame, prefix: str, keys: Sequence[str], max_cate
         F.avg(F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0))).alias(n)
         for (c, v), n in zip(share_specs, share_names)
     ]
+    # A column with more values than get a share of their own: the others share one.
+    shares += [
+        F.avg(F.coalesce((~F.col(c).isin(cats[c])).cast("double"), F.lit(0.0))).alias(f"{prefix}{c}_other_values")
+        for c in text if len(cats[c]) == max_categories
+    ]
     means = [F.avg(F.col(c).cast("double")).alias(f"{prefix}mean_{c}") for c in numeric]
     return detail.groupBy(KEY).agg(F.count("*").alias(f"{prefix}count"), *shares, *means)
 
 
-def coded_applicants(spark: SparkSession, data_dir: str, kind: str = "first_seen") -> DataFrame:
-    """Both applicant tables with every text column coded from the training applicants."""
-    people = applicants(spark, data_dir)
+def coded_applicants(spark: SparkSession, data_dir: str, kind: str = "first_seen", added: dict | None = None) -> DataFrame:
+    """Both applicant tables with every text column coded from the training applicants.
+
+    ``added`` columns are computed from the values before coding, which leaves no nulls.
+    """
+    people = applicants(spark, data_dir).withColumns(added or {})
     train = read_table(spark, data_dir, "application_train")
     text = text_columns(train, exclude=(KEY, LABEL))
     codes = fit_text_codes(train, text, kind)
@@ -121,7 +130,7 @@ def stacking_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded applicant columns plus prefixed previous-application and bureau profiles."""
     people = coded_applicants(spark, data_dir, "first_seen")
     prev = detail_profile(read_table(spark, data_dir, "previous_application"), "prev_", ("sk_id_prev", KEY))
-    bureau = detail_profile(read_table(spark, data_dir, "bureau"), "bureau_", ("sk_id_bureau", KEY))
+    bureau = detail_profile(distinct_rows(read_table(spark, data_dir, "bureau")), "bureau_", ("sk_id_bureau", KEY))
     return people.join(prev, KEY, "left").join(bureau, KEY, "left")
 
 
@@ -134,12 +143,11 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded applicant columns with ratio, missing-count, centre-distance, bureau-count and
     contact features; every statistic fitted on the training applicants."""
     train = read_table(spark, data_dir, "application_train")
-    people = coded_applicants(spark, data_dir, "first_seen")
-    stats = CenterStats.fit(train, [*AMOUNTS, "amt_req_credit_bureau_year"], ("mean", "median"))
     nulls = null_count(BUILDING_COLUMNS)
+    missing = {"building_null_count": nulls.cast("int"), "has_missing_building": (nulls > 0).cast("int")}
+    people = coded_applicants(spark, data_dir, "first_seen", missing)
+    stats = CenterStats.fit(train, [*AMOUNTS, "amt_req_credit_bureau_year"], ("mean", "median"))
     added = {
-        "building_null_count": nulls.cast("int"),
-        "has_missing_building": (nulls > 0).cast("int"),
         **ratio_columns(),
         "amt_req_credit_bureau_year_filled": F.coalesce(
             F.col("amt_req_credit_bureau_year"), stats.get("mean", "amt_req_credit_bureau_year")
@@ -172,7 +180,7 @@ def weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = people
     for table, id_col, prefix in details:
-        rows = read_table(spark, data_dir, table)
+        rows = valid_card_rows(spark, data_dir) if table == "credit_card_balance" else distinct_rows(read_table(spark, data_dir, table))
         text = text_columns(rows, exclude=(KEY, id_col))
         coded = apply_text_codes(rows, fit_text_codes(rows, text, "sorted"), text, "sorted") if text else rows
         numeric = numeric_columns(coded, exclude=(KEY, id_col))

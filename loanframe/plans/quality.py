@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanframe.functions.exprs import ratio, row_mean
+from loanframe.functions.exprs import ratio, row_mean, trimmed
 from loanframe.operators.aggregate import distinct_rows
 from loanframe.plans.balances import card_utilization, pos_monthly_means
 from loanframe.plans.bureau import bureau_rows, is_active
@@ -41,7 +41,7 @@ def ingest_applicants(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     both = train.withColumn("is_train", F.lit(True)).unionByName(
         test.withColumn("is_train", F.lit(False)), allowMissingColumns=True
     )
-    both = nan_to_null(both).withColumn("organization_type", F.trim(F.col("organization_type")))
+    both = nan_to_null(both).withColumn("organization_type", trimmed("organization_type"))
     repeated = both.groupBy(KEY).agg(F.count("*").alias("n")).where("n > 1").limit(1).collect()
     if repeated:
         raise ValueError(f"applicant key {repeated[0][KEY]} occurs more than once across the applicant tables")

@@ -64,17 +64,12 @@ def format_score(col, decimals: int = 8):
     return F.format_string(f"%.{decimals}f", col)
 
 
-def write_scores(
-    df: DataFrame, path: str, key: str = "sk_id_curr", score: str = "target", max_single_file_rows: int = 20_000_000
-) -> str:
-    """Write ``key,score`` as one CSV file with a header (and no index column).
+def write_scores(df: DataFrame, path: str, key: str = "sk_id_curr", score: str = "target") -> str:
+    """Write ``key,score`` as one CSV file with a header (and no index column), in key order.
 
-    A single file has a single writer, so the row count is checked first; larger outputs
-    are written as several part files in key order instead.
+    Only the two columns reach the single writer, which sorts them with spilling; everything
+    before it keeps its own parallelism.
     """
-    out = df.select(key, score)
-    n = out.count()
-    parts = 1 if n <= max_single_file_rows else max(1, n // max_single_file_rows + 1)
-    ordered = out.repartitionByRange(parts, key).sortWithinPartitions(key) if parts > 1 else out.coalesce(1).sortWithinPartitions(key)
-    ordered.write.mode("errorifexists").option("header", True).csv(path)
+    out = df.select(key, score).repartition(1).sortWithinPartitions(key)
+    out.write.mode("errorifexists").option("header", True).csv(path)
     return path

@@ -1,8 +1,8 @@
 """Streaming count of point-of-sale rows per arrival day, with rows that arrive late.
 
-Deliveries are read in ``loaded_at`` order. Exact copies carry the same ``loaded_at``,
-so de-duplication only has to remember rows within a one-day watermark: its state stays
-bounded. A small keyed table keeps the earliest ``loaded_at`` of every month; a row is
+Deliveries are read in ``loaded_at`` order. Exact copies are
+dropped by a 128-bit hash of the whole row, kept in the state store for as long as the
+stream runs, so a row counts once however late it or its copy arrives. A small keyed table keeps the earliest ``loaded_at`` of every month; a row is
 late when it arrives more than 15 days after that. Each micro-batch writes its own
 counts under its batch id (overwritten on a retry), and the daily result sums them.
 """
@@ -24,16 +24,14 @@ def start_daily_arrivals(
     deliveries: DataFrame,
     out_dir: str,
     checkpoint: str,
-    dedupe_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     prefer_rocksdb_state(spark)
     month_first = f"{out_dir}/month_first"
     counts = f"{out_dir}/batch_counts"
-    # Watermarks need a zoned timestamp; the copy is a function of loaded_at, so it does
-    # not change which rows are equal.
-    timed = deliveries.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", dedupe_window).dropDuplicates()
+    row = [F.col(c) for c in deliveries.columns]
+    hashed = deliveries.withColumns({"_h1": F.xxhash64(*row), "_h2": F.xxhash64(F.lit("second"), *reversed(row))})
+    unique = hashed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("months_balance", "loaded_at").persist()

@@ -18,6 +18,7 @@ from loanframe.operators.ranking import row_numbers, running_totals
 from loanframe.operators.splits import contiguous_folds, hashed_fold, holdout_flag
 from loanframe.plans.features import apply_text_codes, fit_text_codes
 from loanframe.session import fresh_dir
+from loanframe.plans.features import detail_profile
 from loanframe.sources.sinks import read_keyed, upsert_latest, write_scores
 
 
@@ -139,8 +140,17 @@ def test_category_lists_bounded(spark):
     rows = [("a", "x"), ("b", "x"), ("c", None), (None, "y"), ("a", "y")]
     df = spark.createDataFrame(rows, "p string, q string")
     assert category_lists(df, ["p", "q"], max_categories=3) == {"p": ["a", "b", "c"], "q": ["x", "y"]}
-    with pytest.raises(ValueError):
-        category_lists(df, ["p", "q"], max_categories=2)
+    assert category_lists(df, ["p", "q"], max_categories=2) == {"p": ["a", "b"], "q": ["x", "y"]}
+
+
+def test_many_categories_share_the_rest(spark):
+    rows = [(i % 5, i, f"v{i % 300:03}") for i in range(1200)]
+    df = spark.createDataFrame(rows, "sk_id_curr long, id long, kind string")
+    got = detail_profile(df, "d_", ("sk_id_curr", "id"))
+    shares = [c for c in got.columns if c.startswith("d_kind_")]
+    assert len(shares) == 201 and "d_kind_other_values" in shares
+    for r in got.collect():
+        assert sum(r[c] for c in shares) == pytest.approx(1.0)
 
 
 @pytest.mark.parametrize("kind", ["first_seen", "sorted"])
