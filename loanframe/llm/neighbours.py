@@ -25,8 +25,8 @@ LIST_ROWS = 400
 MAX_LISTS = 16_384
 # A vector is posted to, and a query reads, lists within this ratio of the nearest centroid's distance, up to a number of lists.
 POST_RATIO, POST_LISTS = 1.1, 3
-READ_RATIO, READ_LISTS = 1.5, 32
-GRAPH_LINKS, BEAM = 24, 48
+READ_RATIO, READ_LISTS = 1.5, 40
+GRAPH_LINKS, BEAM = 24, 20
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
 
@@ -70,7 +70,7 @@ class CentroidGraph:
 
     def nearest(self, x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of about the ``n`` nearest centroids of each row, nearest first, by best-first search."""
-        width = min(max(BEAM, n), len(self.centroids))
+        width = min(max(BEAM, n + n // 4), len(self.centroids))
         start = np.linspace(0, len(self.centroids) - 1, width).astype(np.int64)
         found = np.tile(start, (len(x), 1))
         apart = _squared(x, self.centroids[start])
