@@ -23,7 +23,7 @@ from loanframe.llm.text_rows import documents, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 # Documents whose text surrounds the labelled spans in training, and the number of training windows.
-SAMPLE_ROWS, TRAINING_WINDOWS = 1_500, 4_000
+SAMPLE_ROWS, TRAINING_WINDOWS = 1_500, 5_000
 WINDOW, STRIDE, MARGIN = 96, 64, 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -123,7 +123,7 @@ def training_windows(contexts: list[str], n: int, seed: int = 0) -> tuple[np.nda
     return c, y
 
 
-def fit_tagger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS, windows: int = TRAINING_WINDOWS, passes: int = 2) -> Tagger:
+def fit_tagger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS, windows: int = TRAINING_WINDOWS, passes: int = 3) -> Tagger:
     """Train on labelled spans set into the text of at most about ``rows`` documents, chosen by a hash of their id."""
     share = min(1.0, rows / max(1, df.count()))
     chosen = df.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30)))
