@@ -43,9 +43,8 @@ def start_daily_arrivals(
             month_first,
             ["months_balance"],
             ["_neg"],
-            buckets=8,
         )
-        first = read_keyed(spark, month_first).select("months_balance", "first_loaded")
+        first = read_keyed(spark, month_first, ["months_balance"], ["_neg"]).select("months_balance", "first_loaded")
         late = F.col("loaded_at") > F.col("first_loaded") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
         daily = (
             rows.join(first, "months_balance", "left")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanframe.sources.sinks import read_keyed, upsert_latest
 
 KEY = ("sk_id_prev", "months_balance")
+ORDER = ("loaded_at",)
 COLUMNS = ("sk_id_prev", "months_balance", "sk_id_curr", "amt_balance", "amt_total_receivable", "loaded_at")
 
 
@@ -20,7 +21,7 @@ def start_card_latest(
     spark: SparkSession, deliveries: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch.select(*COLUMNS), target, KEY, ["loaded_at"])
+        upsert_latest(spark, batch.select(*COLUMNS), target, KEY, ORDER)
 
     writer = deliveries.select(*COLUMNS).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -28,4 +29,4 @@ def start_card_latest(
 
 
 def read_card_latest(spark: SparkSession, target: str) -> DataFrame:
-    return read_keyed(spark, target).select(*COLUMNS)
+    return read_keyed(spark, target, KEY, ORDER).select(*COLUMNS)

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loanframe.sources.sinks import read_keyed, upsert_latest
 from loanframe.streaming.source import prefer_rocksdb_state
 
+KEY = ("sk_id_prev",)
+ORDER = ("_batch",)
 STATE_COLUMNS = ("sk_id_prev", "sk_id_curr", "n_months", "latest_month", "latest_status", "max_dpd")
 
 
@@ -45,7 +47,7 @@ def start_loan_state(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        upsert_latest(spark, rows, state_table, ["sk_id_prev"], ["_batch"])
+        upsert_latest(spark, rows, state_table, KEY, ORDER)
 
     writer = (
         loan_state_updates(deliveries)
@@ -58,4 +60,4 @@ def start_loan_state(
 
 
 def read_loan_state(spark: SparkSession, state_table: str) -> DataFrame:
-    return read_keyed(spark, state_table).select(*STATE_COLUMNS)
+    return read_keyed(spark, state_table, KEY, ORDER).select(*STATE_COLUMNS)

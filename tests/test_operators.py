@@ -19,7 +19,7 @@ from loanframe.operators.splits import contiguous_folds, hashed_fold, holdout_fl
 from loanframe.plans.features import apply_text_codes, fit_text_codes
 from loanframe.session import fresh_dir
 from loanframe.plans.features import detail_profile
-from loanframe.sources.sinks import read_keyed, upsert_latest, write_scores
+from loanframe.sources.sinks import current_runs, merged_runs, read_keyed, upsert_latest, write_scores
 
 
 def _brute_auc(pairs):
@@ -184,14 +184,44 @@ def test_latest_per_key_keeps_largest_order(spark):
 def test_upsert_is_idempotent_and_never_goes_back(spark):
     target = fresh_dir(spark, "test-upsert")
     first = spark.createDataFrame([(1, 1, 10.0), (2, 1, 20.0), (3, 2, 30.0)], "k int, t int, v double")
-    upsert_latest(spark, first, target, ["k"], ["t"], buckets=4)
+    upsert_latest(spark, first, target, ["k"], ["t"])
     later = spark.createDataFrame([(1, 3, 11.0), (2, 0, -1.0), (4, 1, 40.0), (4, 1, 40.0)], "k int, t int, v double")
-    upsert_latest(spark, later, target, ["k"], ["t"], buckets=4)
-    upsert_latest(spark, later, target, ["k"], ["t"], buckets=4)
-    got = sorted(map(tuple, read_keyed(spark, target).select("k", "t", "v").collect()))
+    upsert_latest(spark, later, target, ["k"], ["t"])
+    upsert_latest(spark, later, target, ["k"], ["t"])
+    got = sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).select("k", "t", "v").collect()))
     assert got == [(1, 3, 11.0), (2, 1, 20.0), (3, 2, 30.0), (4, 1, 40.0)]
 
 
+def test_upserts_add_small_runs_and_merge_similar_ones(spark):
+    target = fresh_dir(spark, "test-upsert-runs")
+    big = spark.range(200_000).select(F.col("id").alias("k"), F.lit(0).alias("t"), F.rand(1).alias("v"))
+    upsert_latest(spark, big, target, ["k"], ["t"], merge_from=3)
+    first = current_runs(spark, target)[0]
+    for t in range(1, 6):
+        small = spark.createDataFrame([(1, t, float(t)), (1_000_000 + t, t, 0.0)], "k long, t int, v double")
+        upsert_latest(spark, small, target, ["k"], ["t"], merge_from=3)
+        # the large run is never rewritten for a small delivery
+        assert current_runs(spark, target)[0] == first
+    assert len(current_runs(spark, target)) <= 3
+    assert merged_runs(spark, target)
+    table = read_keyed(spark, target, ["k"], ["t"])
+    assert table.count() == 200_005
+    assert table.where("k = 1").collect()[0]["v"] == 5.0
+
+
+def test_half_written_run_is_ignored(spark):
+    target = fresh_dir(spark, "test-upsert-stop")
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k int, t int, v string")
+    upsert_latest(spark, rows, target, ["k"], ["t"])
+    # a writer that stopped before its commit: files, but no completion marker
+    newer = spark.createDataFrame([(1, 2, "lost")], "k int, t int, v string")
+    newer.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/run-2-2-stopped")
+    assert sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).collect())) == [(1, 1, "a"), (2, 1, "b")]
+    again = spark.createDataFrame([(1, 2, "new")], "k int, t int, v string")
+    upsert_latest(spark, again, target, ["k"], ["t"])
+    assert sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).collect())) == [(1, 2, "new"), (2, 1, "b")]
+
+
 def test_score_file_round_trip(spark):
     path = fresh_dir(spark, "test-scores")
     rows = [(i, i / 7.0) for i in range(50, 0, -1)]

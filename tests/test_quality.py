@@ -36,7 +36,7 @@ def test_card_merge_ignores_batching_and_repeats(spark):
     upsert_latest(spark, rows.where(stamp > cut), target, keys, order)
     upsert_latest(spark, rows.where(stamp <= cut), target, keys, order)
     upsert_latest(spark, rows, target, keys, order)
-    batched = sorted(map(tuple, read_keyed(spark, target).select(*Q.CARD_COLUMNS).collect()))
+    batched = sorted(map(tuple, read_keyed(spark, target, keys, order).select(*Q.CARD_COLUMNS).collect()))
     once = sorted(map(tuple, Q.card_balance_upsert(spark, folder).collect()))
     assert batched == once
     # merging the same deliveries into an existing table changes nothing
