@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanframe.session import work_root
+
 _ORD = "_rk_ord"
 _KEY = "_rk_key"
 _BKT = "_rk_bucket"
@@ -58,6 +60,10 @@ def _with_buckets(work: DataFrame, groups: Sequence[str], n: int) -> DataFrame:
         F.array_distinct(F.percentile_approx(F.col(_KEY), F.array(*[F.lit(p) for p in probs]), 40 * n)).alias("_rk_g")
     )
     renamed = per_group.select(*[F.col(g).alias(f"_rk_g{i}") for i, g in enumerate(groups)], "_rk_g")
+    # Both the running sums and the bucket totals use these bounds. Stored once, they stay the same
+    # when a lost executor makes Spark repeat a part of the work.
+    work_root(work.sparkSession)
+    per_group = per_group.checkpoint()
     # One row per group with n - 1 bounds: small, so adaptive execution broadcasts it.
     # Null-safe, so a null group is ranked like any other.
     cond = [work[g].eqNullSafe(renamed[f"_rk_g{i}"]) for i, g in enumerate(groups)]
@@ -79,11 +85,12 @@ def running_totals(
     descending: bool = False,
     buckets: int | None = None,
     text: bool = False,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add inclusive running sums ``{name: value}`` in the order of ``order`` within ``groups``.
 
-    ``order`` must be unique within a group (aggregate ties first). It is numeric, or text
-    (``text=True``) ordered by code point.
+    ``order``, followed by the ``ties`` columns (ascending), must be unique within a group. It is
+    numeric, or text (``text=True``) ordered by code point.
     """
     groups = list(groups)
     key = F.col(order) if isinstance(order, str) else order
@@ -94,6 +101,8 @@ def running_totals(
     else:
         ordered = -key if descending else key
         work = df.withColumns({_ORD: ordered, _KEY: ordered.cast("double")})
+    if ties:
+        work = work.withColumn(_ORD, F.struct(_ORD, *ties))
     sums = {name: (F.col(v) if isinstance(v, str) else v) for name, v in sums.items()}
     work = work.withColumns({f"_rk_v_{name}": v for name, v in sums.items()})
     work = _with_buckets(work, groups, _bucket_count(df, buckets))
@@ -123,8 +132,3 @@ def row_numbers(
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a bounded top-k, planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)
-
-
-def restrict_to_top(df: DataFrame, top: DataFrame, on: str | list[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``top`` (semi join; ``top`` is bounded by its k)."""
-    return df.join(F.broadcast(top), on, "left_semi")
