@@ -13,8 +13,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanframe.functions.exprs import snake
-
 
 def distinct_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
     """Collapse re-delivered rows.
@@ -46,18 +44,6 @@ def group_mean(columns: Iterable[str], prefix: str = "", name: str = "mean") ->
     return [F.avg(F.col(c).cast("double")).alias(f"{prefix}{name}_{c}") for c in columns]
 
 
-def group_share(column: str, categories: Iterable[str], prefix: str = "", fold=None) -> list[Column]:
-    """Share of rows in each category (one-hot fused into the mean, nothing wide is materialised).
-
-    Null and unlisted values count in the denominator only.
-    """
-    value = F.col(column) if fold is None else fold(F.col(column))
-    return [
-        F.avg(F.coalesce((value == F.lit(v)).cast("double"), F.lit(0.0))).alias(f"{prefix}{snake(v)}")
-        for v in categories
-    ]
-
-
 def count_where(cond: Column, name: str) -> Column:
     """Rows meeting ``cond`` (null counts as not met), bigint."""
     return F.count(F.when(cond, F.lit(1))).alias(name)

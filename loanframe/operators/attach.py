@@ -1,40 +1,23 @@
-"""Joining per-entity aggregates back to entities or to detail rows."""
+"""Joining a per-key statistic back to the detail rows it was counted from."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HEAVY_KEYS = 1000
 
-def attach(
-    entity: DataFrame,
-    features: DataFrame,
-    key: str = "sk_id_curr",
-    fill: Mapping[str, object] | None = None,
-) -> DataFrame:
-    """Left join ``features`` (one row per key) to ``entity``; fill selected new columns.
-
-    Adaptive execution picks a broadcast when the aggregate is measured small at run time,
-    a sort-merge join otherwise.
-    """
-    out = entity.join(features, key, "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-    return out
-
-
-def attach_all(entity: DataFrame, parts: Iterable[DataFrame], key: str = "sk_id_curr", fill=None) -> DataFrame:
-    """Left join several per-key tables in turn."""
-    out = entity
-    for p in parts:
-        out = out.join(p, key, "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-    return out
 
+def attach_count(detail: DataFrame, key: str, counts: DataFrame, count: str, heavy: int = HEAVY_KEYS) -> DataFrame:
+    """Give every detail row the ``count`` of its key; ``counts`` has one row per key of ``detail``.
 
-def attach_to_detail(detail: DataFrame, key: str, stat: DataFrame) -> DataFrame:
-    """Give every detail row the per-key statistic of its entity (inner join on the key)."""
-    return detail.join(stat, key, "inner")
+    Adaptive execution does not split a skewed join when one side is an aggregate, so the rows of
+    the ``heavy`` keys with most rows get their count from a broadcast and are never shuffled.
+    Any other key has less than a ``heavy``-th of the rows. Null keys are dropped, as in an inner join.
+    """
+    top = counts.where(F.col(key).isNotNull()).orderBy(F.desc(count), key).limit(heavy)
+    top = top.select(key, F.col(count).alias("_heavy_count"))
+    marked = detail.join(F.broadcast(top), key, "left")
+    known = marked.where("_heavy_count IS NOT NULL").withColumnRenamed("_heavy_count", count)
+    others = marked.where("_heavy_count IS NULL").drop("_heavy_count").join(counts.select(key, count), key)
+    return known.unionByName(others)

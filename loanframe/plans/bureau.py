@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import BUREAU_STATUSES, canonical_status, folded, in_folded, ratio, recode, snake
 from loanframe.operators.aggregate import count_where, distinct_rows, latest_of, sum_or_zero
+from loanframe.operators.attach import attach_count
 from loanframe.session import fresh_dir
 from loanframe.sources.tables import KEY, applicants, read_table
 
@@ -226,11 +227,11 @@ def credit_count_on_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct credit with the number of credits its applicant has.
 
     The per-applicant count is joined back rather than computed by a window, so the rows
-    of a very large applicant are not gathered into one task (skew-join splitting applies).
+    of a very large applicant are not gathered into one task.
     """
     b = bureau_rows(spark, data_dir, [])
     counts = b.groupBy(KEY).agg(F.count("*").alias("applicant_credit_count"))
-    return b.join(counts, KEY, "inner").select("sk_id_bureau", KEY, "applicant_credit_count")
+    return attach_count(b, KEY, counts, "applicant_credit_count").select("sk_id_bureau", KEY, "applicant_credit_count")
 
 
 CREDIT_COUNT_ON_DETAIL_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +15,7 @@ from loanframe.plans.bureau import bureau_rows, is_active
 from loanframe.plans.previous import prev_app_status_shares
 from loanframe.session import fresh_dir
 from loanframe.sources.sinks import format_score, read_keyed, upsert_latest, write_scores
-from loanframe.sources.tables import KEY, applicants, nan_to_null, read_table, table_path
+from loanframe.sources.tables import DETAIL_TABLES, KEY, applicants, nan_to_null, read_table, table_path
 
 # Columns the validated applicant table carries, with their declared types.
 APPLICANT_SCHEMA = T.StructType(
@@ -94,32 +96,28 @@ FROM a LEFT JOIN b ON a.sk_id_curr = b.sk_id_curr LEFT JOIN p ON a.sk_id_curr =
 """
 
 
+def _rows_without_parent(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """One row: how many ``rows`` have a ``key`` that no parent has.
+
+    Rows are counted per key first, so a key with very many rows reaches the join as one row.
+    """
+    per_key = rows.groupBy(key).agg(F.count("*").alias("n"))
+    return per_key.join(parents, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+
+
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detail table: all rows, and rows whose applicant or loan key has no parent row."""
-    people = applicants(spark, data_dir, []).select(KEY).distinct().withColumn("_has_curr", F.lit(1))
-    loans = read_table(spark, data_dir, "previous_application").select("sk_id_prev").distinct().withColumn(
-        "_has_prev", F.lit(1)
-    )
-    parts = []
-    for name, with_prev in (
-        ("bureau", False), ("previous_application", False), ("pos_cash_balance", True), ("credit_card_balance", True)
-    ):
-        rows = read_table(spark, data_dir, name).select(KEY, *(["sk_id_prev"] if with_prev else []))
-        rows = rows.join(people, KEY, "left")
-        if with_prev:
-            rows = rows.join(loans, "sk_id_prev", "left")
-        orphan_prev = F.count(F.when(F.col("_has_prev").isNull(), 1)) if with_prev else F.lit(None).cast("bigint")
-        parts.append(
-            rows.agg(
-                F.count("*").alias("n_rows"),
-                F.count(F.when(F.col("_has_curr").isNull(), 1)).alias("orphan_curr_rows"),
-                orphan_prev.alias("orphan_prev_rows"),
-            ).select(F.lit(name).alias("table_name"), "n_rows", "orphan_curr_rows", "orphan_prev_rows")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    people = applicants(spark, data_dir, []).select(KEY)
+    loans = read_table(spark, data_dir, "previous_application").select("sk_id_prev")
+    counts = []
+    for name in DETAIL_TABLES:
+        rows = read_table(spark, data_dir, name)
+        found = {"n_rows": rows.agg(F.count("*").alias("n")), "orphan_curr_rows": _rows_without_parent(rows, KEY, people)}
+        if name in ("pos_cash_balance", "credit_card_balance"):
+            found["orphan_prev_rows"] = _rows_without_parent(rows, "sk_id_prev", loans)
+        counts += [n.select(F.lit(name).alias("table_name"), F.lit(c).alias("what"), "n") for c, n in found.items()]
+    report = reduce(DataFrame.unionByName, counts).groupBy("table_name")
+    return report.pivot("what", ["n_rows", "orphan_curr_rows", "orphan_prev_rows"]).agg(F.max("n"))
 
 
 ORPHAN_KEY_REPORT_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,20 @@ KEY = "sk_id_curr"
 LABEL = "target"
 
 
+# CSV with every value kept as it is: quotes are doubled, white space and line breaks stay, and
+# timestamps keep their microseconds. The same options write and read it.
+CSV_FORMAT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -41,15 +55,18 @@ def read_table(
     null_values: str = "NA",
     clean_nan: bool = True,
 ) -> DataFrame:
-    """Scan one table; a declared schema replaces inference, NaN becomes null in floating columns."""
+    """Scan one table; a declared schema replaces inference, NaN becomes null in floating columns.
+
+    In CSV files ``null_values`` stands for a missing value. Values may hold line breaks, so a
+    CSV file is read by one task; large tables come as many files.
+    """
     path = table_path(data_dir, name, fmt)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", True).option("nullValue", null_values).option(
-            "inferSchema", schema is None
-        ).csv(path)
+        reader = reader.options(**CSV_FORMAT, multiLine=True, nullValue=null_values, inferSchema=schema is None)
+        df = reader.csv(path)
     else:
         df = reader.format(fmt).load(path)
     return nan_to_null(df) if clean_nan else df
@@ -86,7 +103,3 @@ def columns_matching(df: DataFrame, pattern: str) -> list[str]:
 
     rx = re.compile(pattern)
     return [c for c in df.columns if rx.search(c.lower())]
-
-
-def col_or_null(df: DataFrame, name: str, dtype: T.DataType) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
