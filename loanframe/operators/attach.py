@@ -1,11 +1,27 @@
-"""Joining a per-key statistic back to the detail rows it was counted from."""
+"""Joining statistics back to the rows they were taken from, when a few keys own many of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanframe.session import work_root
+
 HEAVY_KEYS = 1000
+BROADCAST_ROWS = 100_000
+
+
+def attach_lookup(df: DataFrame, lookup: DataFrame, on: str, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """Left join a table with one row per category, such as codes or means.
+
+    The table is stored first and its rows are counted: up to ``max_broadcast`` it is broadcast, so
+    ``df`` is not shuffled by a column with few values. A longer one is joined by a shuffle in
+    which adaptive execution can split a very common category.
+    """
+    work_root(df.sparkSession)
+    stored = lookup.checkpoint()
+    few = stored.limit(max_broadcast + 1).count() <= max_broadcast
+    return df.join(F.broadcast(stored) if few else stored, on, "left")
 
 
 def attach_count(detail: DataFrame, key: str, counts: DataFrame, count: str, heavy: int = HEAVY_KEYS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Code tables stay DataFrames (one row per category), never driver dictionaries, so the
 number of categories is not bounded by driver memory. Applying a code table is a left
-join on the category; adaptive execution broadcasts it when it is measured small.
+join on the category, with the table broadcast once its size is checked.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanframe.operators.attach import attach_lookup
 from loanframe.operators.ranking import row_numbers
 from loanframe.functions.exprs import snake
 
 
 def _apply_codes(df: DataFrame, codes: DataFrame, column: str, code_name: str, value: Column, unseen) -> DataFrame:
     keyed = df.withColumn("_enc_value", value)
-    out = keyed.join(codes.withColumnRenamed(column, "_enc_value"), "_enc_value", "left").drop("_enc_value")
+    out = attach_lookup(keyed, codes.withColumnRenamed(column, "_enc_value"), "_enc_value").drop("_enc_value")
     if unseen is not None:
         out = out.withColumn(code_name, F.coalesce(F.col(code_name), F.lit(unseen)))
     return out

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import DAY_SENTINEL, null_count, ratio, row_mean, row_sum
+from loanframe.operators.attach import attach_lookup
 from loanframe.operators.centers import CenterStats, centroid_distance as centroid_expr, distance, group_means
 from loanframe.operators.centers import mean_fill, mode_distance, modes
 from loanframe.sources.tables import KEY, applicants, columns_matching, read_table
@@ -295,7 +296,7 @@ def income_type_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     means = group_means(_train(spark, data_dir), "amt_credit", "name_income_type", "_group_mean")
     df = applicants(spark, data_dir, ["amt_credit", "name_income_type"])
     gap = F.col("amt_credit") - F.col("_group_mean")
-    return df.join(means, "name_income_type", "left").select(
+    return attach_lookup(df, means, "name_income_type").select(
         KEY, gap.alias("credit_gap"), F.when(gap.isNotNull(), F.greatest(gap, F.lit(0.0))).alias("credit_gap_pos")
     )
 

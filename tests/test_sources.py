@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from loanframe.operators.attach import attach_count
+from loanframe.operators.attach import attach_count, attach_lookup
 from loanframe.operators.centers import exact_medians
 from loanframe.session import fresh_dir
 from loanframe.sources.profile import profile_columns
@@ -60,3 +60,11 @@ def test_counts_reach_rows_of_heavy_and_other_keys(spark):
     got = {r["id"]: r["n"] for r in attach_count(rows, "k", counts, "n", heavy=2).collect()}
     sizes = {r["k"]: r["n"] for r in counts.collect()}
     assert got == {r["id"]: sizes[r["k"]] for r in rows.where("k IS NOT NULL").collect()}
+
+
+def test_lookup_joins_agree_on_both_sides_of_the_broadcast_bound(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "c"), (5, "a")], "k int, c string")
+    means = spark.createDataFrame([("a", 1.5), ("b", None)], "c string, m double")
+    for bound in (1, 2):
+        got = {r["k"]: r["m"] for r in attach_lookup(rows, means, "c", max_broadcast=bound).collect()}
+        assert got == {1: 1.5, 2: None, 3: None, 4: None, 5: 1.5}
