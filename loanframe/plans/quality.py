@@ -228,11 +228,14 @@ def credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def applicant_credit_profile(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """The joined credit profile, written as a table bucketed and sorted by applicant key."""
+def applicant_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined credit profile, written as a table partitioned and sorted by applicant key.
+
+    Adaptive execution sets the number of files by the size of the data.
+    """
     path = fresh_dir(spark, "credit_profile")
     profile = credit_profile(spark, data_dir)
-    profile.repartition(buckets, KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(path)
+    profile.repartition(KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
