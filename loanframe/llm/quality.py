@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanframe.llm.boosting import BoostedTrees, fit_logistic, fit_trees, sigmoid
 from loanframe.llm.text_rows import documents, map_texts
 
-# Documents (labelled and not) that the classifiers are fitted on; all documents are scored.
+# Labelled documents, and as many unlabelled ones, that the classifiers are fitted on; all documents are scored.
 SAMPLE_ROWS = 24_000
 ROUNDS = 3
 SURE = 0.97
@@ -93,13 +93,25 @@ def co_train(content: np.ndarray, metadata: np.ndarray, label: np.ndarray) -> Qu
     return model
 
 
-def fit_quality(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Co-train on at most about ``rows`` documents, chosen by a hash of their id; the labels of those are looked up."""
+def _share_of(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """At most about ``rows`` rows of ``df``, chosen by a hash of their id; all if there are no more."""
     share = min(1.0, rows / max(1, df.count()))
-    chosen = df.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30))).withColumn("_meta", metadata_features())
-    sample = map_texts(chosen, [id_col, "_meta"], text_col, {"_content": "doubles"}, lambda: lambda texts: [[content_features(t) for t in texts]])
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).cast("double").alias("_label"))
-    got = sample.join(known, id_col, "left").orderBy(id_col, "_content").select("_content", "_meta", "_label").toPandas()
+    return df.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30)))
+
+
+def fit_quality(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel | None:
+    """Co-train on at most about ``rows`` labelled documents and as many unlabelled ones.
+
+    The two are chosen apart, so the labels used don't get fewer as unlabelled documents are added.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("double").alias("_label"))
+    # Labels of documents that aren't in ``df`` don't count towards the bound.
+    used = _share_of(df.select(id_col).join(known, id_col), id_col, rows).distinct()
+    labelled = df.join(F.broadcast(used), id_col)  # ``used`` is bounded by ``rows``
+    free = _share_of(df, id_col, rows).join(known, id_col, "left_anti").withColumn("_label", F.lit(None).cast("double"))
+    chosen = labelled.unionByName(free).withColumn("_meta", metadata_features())
+    sample = map_texts(chosen, [id_col, "_meta", "_label"], text_col, {"_content": "doubles"}, lambda: lambda texts: [[content_features(t) for t in texts]])
+    got = sample.orderBy(id_col, "_content").select("_content", "_meta", "_label").toPandas()
     if not len(got):
         return None
     return co_train(np.stack(got["_content"]), np.stack(got["_meta"]), got["_label"].to_numpy(float))

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from loanframe.llm.boosting import fit_logistic, fit_trees, sigmoid
 from loanframe.llm.quality import document_quality, fit_quality, with_quality
@@ -25,6 +26,17 @@ def test_held_out_quality(spark):
     assert got.said[~got.good].mean() < 0.1
 
 
+def test_labels_count_among_many_unlabelled_documents(spark):
+    # Made-up texts: 40 labelled documents among 4,000.
+    text = F.when(F.col("id") % 2 == 0, F.lit("Plain words stand in a calm sentence.")).otherwise(F.lit("$$$ !!! 000 ||| $$$ !!!"))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"), F.lit(30).cast("long").alias("n_chars"))
+    labels = docs.where("doc_id < 40").selectExpr("doc_id", "CAST(doc_id % 2 = 0 AS INT) AS quality")
+    model = fit_quality(docs, labels, rows=100)
+    assert model is not None
+    got = with_quality(docs, model).groupBy((F.col("doc_id") % 2).alias("odd")).agg(F.min("quality_score"), F.max("quality_score")).orderBy("odd").collect()
+    assert got[0][1] > 0.5 > got[1][2]
+
+
 def test_quality_of_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = documents(spark, folder)
