@@ -2,9 +2,11 @@
 
 The vector space is cut into lists of similar size, each with a centroid. Only centroids are
 held in memory, with a graph that links near ones; a vector finds its lists by walking that
-graph. Vectors near a border are posted to several lists, and a query reads every list
-whose centroid is not much farther away than its nearest one. Posting lists live in a Spark
-shuffle and are searched block by block, so no list has to fit into one task.
+graph. Vectors near a border are posted to several lists, and a query reads the lists with the
+nearest centroids. How many it has to read depends on the table, so that is measured: for a
+sample of queries the true neighbours are found by comparing all vectors, and every query reads
+as many lists as find the wanted share of those. Posting lists live in a Spark shuffle and are
+searched block by block, so no list has to fit into one task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from loanframe.llm.text_rows import documents, save
 SAMPLE_ROWS = 50_000
 LIST_ROWS = 400
 MAX_LISTS = 16_384
-# A vector is posted to, and a query reads, lists within this ratio of the nearest centroid's distance, up to a number of lists.
+# A vector is posted to lists within this ratio of the nearest centroid's distance, up to a number of lists.
 POST_RATIO, POST_LISTS = 1.1, 3
-READ_RATIO, READ_LISTS = 1.5, 40
+# Share of the true neighbours that the lists read must hold, and the queries on which that is measured.
+RECALL, TRIAL_QUERIES = 0.97, 200
 GRAPH_LINKS, BEAM = 24, 20
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
@@ -105,18 +108,67 @@ def _usable(vector: str, size: int) -> Column:
     return F.coalesce((F.size(vector) == size) & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _lists(df: DataFrame, graph, ratio: float, most: int, columns: str) -> DataFrame:
-    """Rows of (id, vec), once for every list within ``ratio`` of the nearest centroid's distance."""
+def _posted(df: DataFrame, graph) -> DataFrame:
+    """Rows of (id, vec), once for every list within POST_RATIO of the nearest centroid's distance."""
 
     def run(batches):
         for b in batches:
             if b.num_rows:
                 x = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)
-                ids, apart = graph.value.nearest(x, most)
-                row, col = np.nonzero(apart <= ratio * apart[:, :1])
+                ids, apart = graph.value.nearest(x, POST_LISTS)
+                row, col = np.nonzero(apart <= POST_RATIO * apart[:, :1])
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row, col]), *(c.take(pa.array(row)) for c in b.columns)], names=["list", "id", "vec"])
 
-    return df.mapInArrow(run, columns)
+    return df.mapInArrow(run, "list long, id long, vec array<double>")
+
+
+def _asked(df: DataFrame, graph, most: int) -> DataFrame:
+    """Rows of (id, vec), once for each of the ``most`` lists with the nearest centroids."""
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 64):
+                b = whole.slice(at, 64)
+                x = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)
+                near = np.argpartition(_squared(x, graph.value.centroids), most - 1, 1)[:, :most]
+                row = pa.array(np.repeat(np.arange(b.num_rows), most))
+                yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), *(c.take(row) for c in b.columns)], names=["list", "id", "vec"])
+
+    return df.mapInArrow(run, "list long, id long, vec array<double>")
+
+
+def lists_to_read(posted: DataFrame, queries: pd.DataFrame, graph, k: int) -> int:
+    """How many of its nearest lists a query must read to find RECALL of the ``k`` true neighbours, measured on ``queries``."""
+    lists = len(graph.value.centroids)
+    if lists == 1 or not len(queries):
+        return lists
+    shared = posted.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), np.stack(queries["vec"])))
+
+    def run(batches):
+        asked, q = shared.value
+        place = _squared(q, graph.value.centroids).argsort(1).argsort(1)  # of each list in each query's order
+        best = None
+        for whole in batches:
+            for at in range(0, whole.num_rows, 4096):
+                b = whole.slice(at, 4096)
+                own, ids = b.column(0).to_numpy(), b.column(1).to_numpy()
+                apart = _squared(q, b.column(2).flatten().to_numpy().reshape(b.num_rows, -1))
+                apart[asked[:, None] == ids] = np.inf
+                new = [apart, np.tile(ids, (len(q), 1)), place[:, own]]
+                best = new if best is None else [np.hstack(pair) for pair in zip(best, new)]
+                # A vector stands in up to POST_LISTS lists, so that many rows may be one neighbour.
+                most = min(k * POST_LISTS, best[0].shape[1])
+                keep = np.argpartition(best[0], most - 1, 1)[:, :most]
+                best = [np.take_along_axis(v, keep, 1) for v in best]
+        if best is not None:
+            row, col = np.nonzero(np.isfinite(best[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(asked[row]), *(pa.array(v[row, col]) for v in (best[1], best[0], best[2]))], names=["query", "id", "apart", "place"])
+
+    near = posted.mapInArrow(run, "query long, id long, apart double, place long")
+    near = near.groupBy("query", "id").agg(F.min("apart").alias("apart"), F.min("place").alias("place"))
+    nth = F.row_number().over(Window.partitionBy("query").orderBy("apart", "id"))
+    places = near.withColumn("nth", nth).where(F.col("nth") <= k).select("place").toPandas()["place"].to_numpy()  # at most k a query
+    return int(np.quantile(places, RECALL, method="higher")) + 1 if len(places) else lists
 
 
 def _search(k: int):
@@ -161,9 +213,10 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 10, id_col: str
     lists = min(MAX_LISTS, max(1, n // LIST_ROWS), max(1, len(sample) // 8))
     points = np.stack(sample["vec"]) if len(sample) else np.zeros((1, size))
     graph = spark.sparkContext.broadcast(CentroidGraph.of(balanced_centroids(points, lists)))
-    columns = "list long, id long, vec array<double>"
-    posted = save(_lists(rows.select("id", "vec"), graph, POST_RATIO, POST_LISTS, columns), "neighbours")
-    asked = save(_lists(rows.where("asks").select("id", "vec"), graph, READ_RATIO, READ_LISTS, columns), "neighbours")
+    posted = save(_posted(rows.select("id", "vec"), graph), "neighbours")
+    queries = rows.where("asks").select("id", "vec")
+    trial = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(TRIAL_QUERIES).toPandas().drop_duplicates("id")
+    asked = save(_asked(queries, graph, lists_to_read(posted, trial, graph, k)), "neighbours")
     # Crowded lists are split into blocks of vectors and of queries; every pair of blocks is one task's group.
     blocks = (
         posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vs"))

@@ -41,6 +41,17 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert hits / (10 * (ids % 20 == 0).sum()) >= 0.9
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 10)  # 600 lists; vectors without clusters have neighbours in many of them
+    x = np.random.default_rng(3).normal(size=(6000, 24))
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    ids = np.arange(len(x))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, F.col("vec_id") % 50 == 0).toPandas()
+    hits = sum(len(set(part["vec_id"]) & {i for i, _ in nearest_by_search(ids, x, query)}) for query, part in got.groupby("query_id"))
+    assert hits / (10 * 120) >= 0.95
+
+
 def test_odd_vectors(spark):
     rows = [(i, [float(i % 7), 1.0]) for i in range(1, 30)] + [(0, [3.0, 1.0]), (0, [3.0, 1.0]), (100, None), (200, [0.0, 0.0]), (300, [float("nan"), 1.0]), (400, [None, 1.0]), (None, [3.0, 1.0]), (500, [1.0]), (600, [float("inf"), 0.0])]
     df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, id int")
