@@ -10,8 +10,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Their content is no text of the page.
-SKIPPED = frozenset("head script style title textarea template iframe noscript noembed noframes xmp svg math select button object audio video canvas".split())
+# Their content is no text of the page. Raw ones hold no tags, and without an end tag they take the rest of the page.
+RAW = frozenset("script style title textarea xmp".split())
+SKIPPED = RAW | frozenset("template iframe noscript noembed noframes svg math select button object audio video canvas".split())
 VOID = frozenset("hr br img input meta link wbr".split())
 # A start tag of the first kind ends open elements of the second, up to the nearest one of the third.
 ENDS = {
@@ -36,6 +37,51 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def _raw_end(page: str, at: int, name: str) -> int:
+    end = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
+    close = page.find(">", end.start()) if end else -1
+    return close + 1 if close >= 0 else len(page)
+
+
+def _skipped_end(page: str, at: int, name: str, around: list[str]) -> int:
+    """Where the content of a skipped element ends that starts at ``at`` inside the open blocks ``around``.
+
+    That is after its end tag or, if that is missing, where the block around it ends or the next paragraph, item or cell begins.
+    """
+    inside: list[str] = []
+    depth, paragraph = 1, -1
+    while mark := MARKUP.search(page, at):
+        at = mark.end()
+        tag, closing = (mark[2] or mark[5] or "").lower(), bool(mark[1] or mark[4])
+        missing = mark.start() if paragraph < 0 else paragraph
+        if tag == name:
+            if closing:
+                depth -= 1
+                if not depth:
+                    return at
+            elif not mark[0].endswith("/>"):
+                if paragraph >= 0 or name in ("button", "select"):  # these can't hold one another
+                    return missing
+                depth += 1
+        elif tag in RAW and not closing:
+            at = at if mark[0].endswith("/>") else _raw_end(page, at, tag)
+        elif tag in ("head", "body", "html"):
+            if name != "noframes" or tag != "body":
+                return missing
+        elif tag in BLOCKS and closing:
+            if tag in inside:
+                del inside[len(inside) - 1 - inside[::-1].index(tag) :]
+            elif tag in around:
+                return missing
+        elif tag in BLOCKS and tag not in VOID:
+            if not inside and tag in ENDS and ENDS[tag][0] & set(around):
+                return missing
+            if not inside and paragraph < 0 and around[-1:] == ["p"]:
+                paragraph = mark.start()
+            inside.append(tag)
+    return len(page) if paragraph < 0 else paragraph
+
+
 def parse(page: str) -> list[Node]:
     """Nodes in page order, parents first; node 0 is the page. White space in a run is one space; runs without text are left out."""
     nodes = [Node(-1, "body")]
@@ -66,9 +112,7 @@ def parse(page: str) -> list[Node]:
         name, closing = (mark[2] or mark[5] or "").lower(), bool(mark[1] or mark[4])
         if name in SKIPPED:
             if not closing and not mark[0].endswith("/>"):
-                end = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
-                close = page.find(">", end.start()) if end else -1
-                at = close + 1 if close >= 0 else len(page)
+                at = _raw_end(page, at, name) if name in RAW else _skipped_end(page, at, name, [nodes[i].tag for i in stack[1:]])
         elif name == "br":
             run.append(" ")
         elif name == "a":

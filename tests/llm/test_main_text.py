@@ -23,6 +23,19 @@ def test_runs_of_broken_markup():
     assert texts("") == []
 
 
+def test_skipped_elements_without_end_tag():
+    assert texts("<head><title>x</title><body><article>kept</article>") == ["kept"]
+    assert texts("<head><meta charset=a><style>b</style><p>kept") == ["kept"]
+    assert texts("<head><noscript><link></head><body><p>kept") == ["kept"]
+    for name in ("button", "select", "object", "noscript", "video"):
+        assert texts(f"<div>a<{name}>b</div><p>kept</p>") == ["a", "kept"], name
+        assert texts(f"<ul><li>a<{name}>b<li>kept</ul>") == ["a", "kept"], name
+        assert texts(f"<p>a<{name}>b<p>kept</p><p>too") == ["a", "kept", "too"], name
+        assert texts(f"<p>a<{name}><div>b</div></{name}>c") == ["ac"], name
+        assert texts(f"<div>a <{name}><div>b</div><script>'</{name}>'</script></{name}>c</div>") == ["a c"], name
+    assert texts("<div><svg><svg></svg>a</svg>b</div>") == ["b"]
+
+
 def test_a_dropped_node_keeps_nothing_below():
     nodes = parse("<nav><p>link</p></nav><div><p>text text</p><p>ad</p></div>")
     odds = np.array([0, -3, 2, 2, -0.5, 3, 3, -1, -1.0])
