@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, exact or with a few edits.
 
-Benchmark texts are cut into overlapping windows. A copy of a window with at most ``k`` edits
-keeps at least ``length + 1 - q * (k + 1)`` of its character q-grams, on nearby diagonals
-(document position minus window position). Documents are scanned once for the q-grams of all
-windows; places where enough of them meet in a band of diagonals are checked by an alignment
-inside that band. Nothing within the edit budget is missed.
+A window is any part of a fixed length of a benchmark text. A copy of a window with at most ``k``
+edits keeps at least ``length + 1 - q * (k + 1)`` of its character q-grams, on nearby diagonals
+(document position minus benchmark position). Documents are scanned once for the q-grams of all
+benchmark texts; where enough of them meet in a band of diagonals, every window that may hold
+them is aligned inside that band. Nothing within the edit budget is missed.
 """
 
 from __future__ import annotations
@@ -37,14 +37,6 @@ def edit_budget(length: int) -> int:
     return max(0, min(int(length * MAX_EDIT_SHARE), length // Q - 1))
 
 
-def windows(text: bytes) -> list[bytes]:
-    """Windows of a benchmark text, half overlapping; a short text is one window, one under a q-gram none."""
-    if len(text) <= WINDOW:
-        return [text] if len(text) >= Q else []
-    starts = [*range(0, len(text) - WINDOW, WINDOW // 2), len(text) - WINDOW]
-    return [text[s : s + WINDOW] for s in starts]
-
-
 def _grams(data: bytes) -> np.ndarray:
     """A 64-bit hash of the q-gram at every position, from the two overlapping 8-byte words that hold it."""
     words = np.empty(max(0, len(data) - 7), np.uint64)
@@ -69,31 +61,38 @@ def _crowded(at: np.ndarray, least: int, span: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def band_edits(window: bytes, data: bytes, low: int, high: int) -> int:
-    """Fewest edits between ``window`` and a part of ``data``, over alignments on diagonals low to high."""
-    text = np.full(high - low + len(window), 256, np.int64)  # 256 equals no byte
-    a, b = max(low, 0), min(low + len(text), len(data))
+def band_edits(text: bytes, data: bytes, low: int, high: int, starts: np.ndarray | None = None, length: int | None = None) -> int:
+    """Fewest edits between a window of ``text`` and a part of ``data``, over alignments on diagonals low to high.
+
+    Windows of ``length`` begin at ``starts``; by default all of ``text`` is the only one.
+    """
+    starts, length = np.zeros(1, np.int64) if starts is None else starts, len(text) if length is None else length
+    first = int(starts.min()) + low
+    part = np.full(int(starts.max()) + high + length - first, 256, np.int64)  # 256 equals no byte
+    a, b = max(first, 0), min(first + len(part), len(data))
     if a < b:
-        text[a - low : b - low] = np.frombuffer(data, np.uint8, b - a, a)
+        part[a - first : b - first] = np.frombuffer(data, np.uint8, b - a, a)
+    pattern = np.frombuffer(text, np.uint8)
     step = np.arange(high - low + 1)
-    row = np.zeros(len(step), np.int64)
-    for i, c in enumerate(window):
-        skipped = np.append(row[1:], len(window) + len(step)) + 1
-        row = np.minimum(row + (text[i : i + len(step)] != c), skipped)
-        row = np.minimum.accumulate(row - step) + step
+    at = (starts + low - first)[:, None] + step
+    row = np.zeros(at.shape, np.int64)
+    end = np.full((len(starts), 1), length + len(step))
+    for i in range(length):
+        row = np.minimum(row + (part[at + i] != pattern[starts + i][:, None]), np.hstack([row[:, 1:], end]) + 1)
+        row = np.minimum.accumulate(row - step, axis=1) + step
     return int(row.min())
 
 
 class WindowIndex:
-    """The q-grams of windows of similar length, with every place where they occur."""
+    """The q-grams of benchmark texts, with every place where they occur."""
 
     def __init__(self, parts: list[tuple[int, bytes]]):
-        self.items, self.windows = [p[0] for p in parts], [p[1] for p in parts]
-        self.budget = np.array([edit_budget(len(w)) for w in self.windows])
-        length = np.array([len(w) for w in self.windows])
+        self.items, self.texts = [p[0] for p in parts], [p[1] for p in parts]
+        self.length = length = np.array([min(len(t), WINDOW) for t in self.texts])
+        self.budget = np.array([edit_budget(n) for n in length.tolist()])
         self.least = length + 1 - Q * (self.budget + 1)
         self.span = length + self.budget - Q
-        grams = [_grams(w) for w in self.windows]
+        grams = [_grams(t) for t in self.texts]
         flat = np.concatenate(grams)
         order = np.argsort(flat, kind="stable")
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
@@ -102,8 +101,11 @@ class WindowIndex:
         self.table = np.zeros(1 << _BITS, bool)
         self.table[_slots(self.grams)] = True
 
-    def candidates(self, data: bytes) -> set[tuple[int, int]]:
-        """(window, band) pairs with at least the q-grams that a copy within the budget keeps."""
+    def candidates(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """(benchmark text, band, text, window starts) with at least the q-grams that a copy within the budget keeps.
+
+        ``data`` holds the texts that begin at ``starts``.
+        """
         grams = _grams(data)
         at = np.flatnonzero(self.table[_slots(grams)])
         which = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
@@ -114,37 +116,50 @@ class WindowIndex:
         n = self.count[which]
         nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         entry = np.repeat(self.first[which], n) + nth
-        owner, at = self.owner[entry], np.repeat(at, n)
+        owner, place, at = self.owner[entry], self.place[entry], np.repeat(at, n)
         # Bands are twice as wide as the budget and overlap by half, so diagonals of one copy share a band.
-        band = (at - self.place[entry] + WINDOW) // (self.budget[owner] + 1)
-        owner, band, at = np.tile(owner, 2), np.concatenate([band, band - 1]), np.tile(at, 2)
+        band = (at - place) // (self.budget[owner] + 1)
+        owner, band, at, place = np.tile(owner, 2), np.concatenate([band, band - 1]), np.tile(at, 2), np.tile(place, 2)
         order = np.lexsort((at, band, owner))
-        owner, band, at = owner[order], band[order], at[order]
+        owner, band, at, place = owner[order], band[order], at[order], place[order]
+        text = np.searchsorted(starts, at, "right") - 1
         last = np.arange(len(at)) + self.least[owner] - 1
         inside = np.flatnonzero(last < len(at))
         last = last[inside]
-        full = (owner[last] == owner[inside]) & (band[last] == band[inside]) & (at[last] - at[inside] <= self.span[owner[inside]])
-        return set(zip(owner[inside[full]].tolist(), band[inside[full]].tolist()))
+        full = (owner[last] == owner[inside]) & (band[last] == band[inside]) & (text[last] == text[inside]) & (at[last] - at[inside] <= self.span[owner[inside]])
+        inside, last = inside[full], last[full]
+        if not len(inside):
+            return
+        owner, band, text = owner[inside], band[inside], text[inside]
+        # Windows that hold the first and the last of these q-grams; places may differ by the band's width.
+        low = np.maximum(place[last] + Q - self.length[owner] - 2 * self.budget[owner] - 1, 0)
+        high = np.minimum(place[inside], np.array([len(self.texts[o]) for o in owner.tolist()]) - self.length[owner])
+        new = np.flatnonzero((np.diff(owner) != 0) | (np.diff(band) != 0) | (np.diff(text) != 0)) + 1
+        for a, b in zip([0, *new.tolist()], [*new.tolist(), len(owner)]):
+            first = int(low[a:b].min())
+            edge = np.zeros(max(int(high[a:b].max()), int(low[a:b].max())) - first + 2, np.int64)
+            some = low[a:b] <= high[a:b]
+            np.add.at(edge, low[a:b][some] - first, 1)
+            np.subtract.at(edge, high[a:b][some] + 1 - first, 1)
+            yield int(owner[a]), int(band[a]), int(text[a]), np.flatnonzero(np.cumsum(edge)) + first
 
     def matches(self, texts: list[bytes]) -> list[set[int]]:
         """Benchmark items found in each text."""
         found: list[set[int]] = [set() for _ in texts]
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        for window, band in sorted(self.candidates(b"\0".join(texts))):  # no q-gram holds a zero byte, so none spans two texts
-            k = int(self.budget[window])
-            low = band * (k + 1) - WINDOW
-            first = max(0, int(np.searchsorted(starts, low, "right")) - 1)
-            for i in range(first, len(texts)):  # the band may begin in one text and end in the next
-                if starts[i] > low + 2 * k + 1 + len(self.windows[window]):
+        for o, band, i, begins in self.candidates(b"\0".join(texts), starts):  # no q-gram holds a zero byte, so none spans two texts
+            k = int(self.budget[o])
+            own = band * (k + 1) - int(starts[i])
+            for at in range(0, len(begins), 64):
+                if self.items[o] in found[i]:
                     break
-                own = low - int(starts[i])
-                if self.items[window] not in found[i] and band_edits(self.windows[window], texts[i], own - k, own + 3 * k + 1) <= k:
-                    found[i].add(self.items[window])
+                if band_edits(self.texts[o], texts[i], own - k, own + 3 * k + 1, begins[at : at + 64], int(self.length[o])) <= k:
+                    found[i].add(self.items[o])
         return found
 
 
 def benchmark_indexes(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[WindowIndex]]:
-    """Indexes over successive blocks of the benchmark; long and short windows apart, as they need different counts."""
+    """Indexes over successive blocks of the benchmark; long and short texts apart, as they need different counts."""
     block, size = [], 0
 
     def built():
@@ -152,9 +167,10 @@ def benchmark_indexes(benchmark: DataFrame, item_col: str, text_col: str, block_
         return [WindowIndex(g) for g in groups if g]
 
     for item, text in benchmark.select(item_col, text_col).where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull()).toLocalIterator():
-        own = windows(plain(text))
-        block += [(item, w) for w in own]
-        size += sum(map(len, own))
+        own = plain(text)
+        if len(own) >= Q:
+            block.append((item, own))
+            size += len(own)
         if size >= block_chars:
             yield built()
             block, size = [], 0
@@ -168,7 +184,7 @@ def with_leaks(
 ) -> DataFrame:
     """``df`` with the sorted ids of the benchmark texts found in each row's text.
 
-    A text counts as found if a window of 100 characters of it (all of it, if shorter) occurs
+    A text counts as found if any 100 characters in a row of it (all of it, if shorter) occur
     with at most 6 % edited; case, punctuation and white space don't count. Benchmark
     texts of under twelve characters are too short to be found. Null and empty texts hold
     nothing; repeated rows are judged each on its own; without a benchmark all lists are empty.

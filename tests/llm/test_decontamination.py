@@ -1,6 +1,6 @@
 import random
 
-from loanframe.llm.decontamination import WINDOW, WindowIndex, band_edits, edit_budget, plain, windows, with_leaks
+from loanframe.llm.decontamination import WINDOW, WindowIndex, band_edits, edit_budget, plain, with_leaks
 
 WORDS = "the of and river stone quickly under light seven houses were built near old mountain road before winter came again with bread".split()
 
@@ -16,6 +16,13 @@ def fewest_edits(pattern, text):
     return min(row)
 
 
+def windows(text):
+    """Half overlapping parts of a text; a short one is one part."""
+    if len(text) <= WINDOW:
+        return [text]
+    return [text[s : s + WINDOW] for s in [*range(0, len(text) - WINDOW, WINDOW // 2), len(text) - WINDOW]]
+
+
 def sentence(rnd, n):
     return " ".join(rnd.choice(WORDS) for _ in range(n))
 
@@ -39,6 +46,19 @@ def test_index_finds_exactly_the_windows_within_budget():
         assert any(want) and not all(want)
 
 
+def test_a_copied_part_is_found_wherever_it_begins():
+    rnd = random.Random(5)
+    item = plain(sentence(rnd, 80))
+    index = WindowIndex([(7, item), (8, plain(sentence(rnd, 60)))])
+    around = plain(sentence(rnd, 12))
+    starts = range(0, len(item) - WINDOW + 1, 3)
+    texts = [around + b" qqq " + item[s : s + WINDOW] + b" qqq " + around for s in starts]
+    assert index.matches(texts) == [{7}] * len(texts)
+    changed = [t.replace(item[s + 20 : s + 80], item[s + 20 : s + 40] + b"zzz" + item[s + 43 : s + 60] + b"zz" + item[s + 60 : s + 80]) for s, t in zip(starts, texts)]
+    assert index.matches(changed) == [{7}] * len(texts)
+    assert index.matches([around + b" qqq " + item[s : s + 80] + b" qqqqqqqqqqqqqqqqqqqq" for s in starts]) == [set()] * len(texts)
+
+
 def test_band_edits_at_the_edges():
     assert band_edits(b"abcdef", b"abcdef", -2, 2) == 0
     assert band_edits(b"abcdef", b"cdef", -4, 2) == 2
