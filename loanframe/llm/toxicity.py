@@ -2,7 +2,8 @@
 
 Writers hide words behind look-alike characters, spacing and repetition. That is treated as
 a noisy channel: each written token spans a lattice of the letters it may stand for, and a
-Viterbi search picks the most likely word under a character trigram model of the corpus. A
+Viterbi search picks the most likely word under a character trigram model of the corpus; a run of
+single characters may hold several words. A
 token of plain letters has one path only and is taken as it is. A document's score comes
 from the restored words it holds, and from word beginnings, which catch inflected forms.
 """
@@ -77,12 +78,18 @@ class Restorer:
             c = [0, 0, *(ord(x) - 96 if "a" <= x <= "z" else 0 for x in word), 0]
             for a, b, d in zip(c, c[1:], c[2:]):
                 counts[a, b, d] += extra
+            counts[1:, 0, c[2]] += extra  # also as the next word of a spaced-out run
         self.log = np.log(counts / counts.sum(2, keepdims=True)).tolist()
 
-    def decode(self, token: str) -> str:
-        """Viterbi search; a state is the last two letters written."""
+    def decode(self, token: str, several: bool = False) -> str:
+        """Viterbi search; a state is the last two letters written. With ``several``, a word may end and the next begin before any character."""
         paths = {(0, 0): (0.0, "")}
         for char in token:
+            if several:
+                for (a, b), (score, word) in list(paths.items()):
+                    ended = score + self.log[a][b][0]
+                    if b and ((b, 0) not in paths or ended > paths[b, 0][0]):
+                        paths[b, 0] = (ended, word + " ")
             letters = [(ord(char) - 96, 0.0)] if "a" <= char <= "z" else [(ord(x) - 96, REPLACED) for x in LOOKS_LIKE.get(char, "")]
             following: dict = {}
             for (a, b), (score, word) in paths.items():
@@ -105,6 +112,13 @@ class Restorer:
         return core if core.isalpha() and not REPETITION.search(core) else self.decode(core)
 
 
+    def words(self, token: str) -> list[str]:
+        """The words behind a token, or behind a run of single characters with blanks between them."""
+        if " " not in token:
+            return [self.restore(token)]
+        return self.decode(DECORATION.sub("", token.replace(" ", "")), several=True).split()
+
+
 class _Remembered(dict):
     """Restored forms of tokens seen before; starts afresh when full."""
 
@@ -124,11 +138,12 @@ def features(word: str) -> list[str]:
 
 
 def tokens(text: str) -> set[str]:
-    """Distinct lower-case tokens of a text; single characters in a row also count as one token."""
+    """Distinct lower-case tokens of a text; single characters in a row also count as one token, and once more with blanks between them, as they may be several words."""
     text = text.lower()
     out = set(text.split())
     if sum(len(t) == 1 for t in out) > 1:
-        out.update("".join(m[0].split()) for m in SPACED.finditer(text))
+        for m in SPACED.finditer(text):
+            out.update(("".join(m[0].split()), " ".join(m[0].split())))
     return out
 
 
@@ -145,8 +160,7 @@ class ToxicityModel:
         starts = {f.rstrip("+")[:4] for f in self.weights}
 
         def find(token: str) -> tuple[str, ...]:
-            word = restorer.restore(token)
-            return tuple(f for f in features(word) if f in self.weights) if word[:4] in starts else ()
+            return tuple(f for word in restorer.words(token) if word[:4] in starts for f in features(word) if f in self.weights)
 
         found = _Remembered(find)
 
@@ -175,7 +189,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     def make():
         restorer = Restorer(counts)
-        found = _Remembered(lambda t: features(restorer.restore(t)))
+        found = _Remembered(lambda t: [f for word in restorer.words(t) for f in features(word)])
         return lambda texts: [[sorted({f for t in tokens(text) for f in found[t]}) for text in texts]]
 
     sample = save(map_texts(chosen, [id_col, "_label"], text_col, {"words": "strings"}, make), "toxicity")

@@ -29,6 +29,18 @@ def test_disguised_words_are_restored():
     assert "rascal." in tokens("you r a s c a l .")
 
 
+def test_spaced_out_words_after_short_words(spark, model):
+    restorer = Restorer(np.ones(27**3), ["rascal", "villain"])
+    for first in "aiyo":
+        assert restorer.words(f"{first} r a s c a l") == [first, "rascal"]
+    assert restorer.words("r a s c a l v 1 l l a i n !") == ["rascal", "villain"]
+    word = max((w for w in model.weights if w.isascii() and w.isalpha()), key=model.weights.get)
+    texts = [f"you are {first} {' '.join(word)} my friend" for first in ("a", "i", "y", "o", "so")]  # made up for this test
+    df = spark.createDataFrame(list(enumerate([*texts, "you are a b c my friend"])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in with_toxicity(df, model, ["doc_id"]).collect()}
+    assert min(got[i] for i in range(5)) > 0.5 > got[5]
+
+
 def test_held_out_toxicity(spark, model):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     got = with_toxicity(documents(spark, folder), model, ["doc_id"]).join(documents(spark, folder, "labels").where("doc_id % 5 = 0"), "doc_id").toPandas()
