@@ -11,6 +11,13 @@ HEAVY_KEYS = 1000
 BROADCAST_ROWS = 100_000
 
 
+def stored_lookup(lookup: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` stored and ready to be joined: with up to ``max_broadcast`` rows it is marked for broadcast."""
+    work_root(lookup.sparkSession)
+    stored = lookup.checkpoint()
+    return F.broadcast(stored) if stored.limit(max_broadcast + 1).count() <= max_broadcast else stored
+
+
 def attach_lookup(df: DataFrame, lookup: DataFrame, on: str, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """Left join a table with one row per category, such as codes or means.
 
@@ -18,10 +25,7 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, on: str, max_broadcast: int
     ``df`` is not shuffled by a column with few values. A longer one is joined by a shuffle in
     which adaptive execution can split a very common category.
     """
-    work_root(df.sparkSession)
-    stored = lookup.checkpoint()
-    few = stored.limit(max_broadcast + 1).count() <= max_broadcast
-    return df.join(F.broadcast(stored) if few else stored, on, "left")
+    return df.join(stored_lookup(lookup, max_broadcast), on, "left")
 
 
 def attach_count(detail: DataFrame, key: str, counts: DataFrame, count: str, heavy: int = HEAVY_KEYS) -> DataFrame:

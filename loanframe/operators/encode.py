@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanframe.operators.attach import attach_lookup
+from loanframe.operators.attach import attach_lookup, stored_lookup
 from loanframe.operators.ranking import row_numbers
 from loanframe.functions.exprs import snake
 
@@ -104,3 +104,42 @@ def one_hot(column: str, categories: Sequence[str], prefix: str | None = None) -
     return [
         F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}{snake(v)}") for v in categories
     ]
+
+
+class TargetEncode:
+    """The smoothed mean label of each value of several text columns, taken from other rows only.
+
+    A row of fold f gets the means of the rows outside f, so no row's own label reaches its value;
+    a row without fold gets those of all rows. With s positives among the n other rows of its value
+    and p their overall mean, the value is (s + p) / (n + 1). Null is a value of its own.
+    """
+
+    def __init__(self, means: DataFrame, overall: dict[int, float | None], columns: Sequence[str]):
+        self.means, self.overall, self.columns = means, overall, list(columns)
+
+    @staticmethod
+    def _long(df: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(c).alias("_name"), F.concat(F.lit("="), F.col(c).cast("string")).alias("_value")) for c in columns))
+        long = df.select(*keep, F.explode(pairs).alias("_pair"))
+        return long.select(*(c for c in long.columns if c != "_pair"), "_pair._name", F.coalesce("_pair._value", F.lit("")).alias("_value"))
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], label: str, fold: str) -> "TargetEncode":
+        parts = {r["fold"]: r for r in df.groupBy(F.col(fold).alias("fold")).agg(F.count("*").alias("n"), F.sum(label).alias("s")).collect()}  # one row per fold
+        n, s = sum(r["n"] for r in parts.values()), sum(r["s"] for r in parts.values())
+        others = {None: (n, s)} | {f: (n - r["n"], s - r["s"]) for f, r in parts.items()}
+        overall = {-1 if f is None else f: s / n if n else None for f, (n, s) in others.items()}
+        counts = cls._long(df, columns, F.col(fold).cast("int").alias("_fold"), F.col(label).alias("_label"))
+        counts = counts.groupBy("_name", "_value", "_fold").agg(F.count("*").alias("_n"), F.sum("_label").alias("_s"))
+        every = Window.partitionBy("_name", "_value")  # one row per fold
+        own = counts.select("_name", "_value", "_fold", (F.sum("_n").over(every) - F.col("_n")).alias("_n"), (F.sum("_s").over(every) - F.col("_s")).alias("_s"))
+        whole = counts.groupBy("_name", "_value").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+        return cls(own.unionByName(whole.withColumn("_fold", F.lit(-1))), overall, columns)
+
+    def apply(self, df: DataFrame, key: str, fold: str, prefix: str = "te_") -> DataFrame:
+        """(key, one column per encoded column); ``key`` is unique. Values that no other row has get the overall mean."""
+        rows = self._long(df, self.columns, F.col(key), F.coalesce(F.col(fold), F.lit(-1)).cast("int").alias("_fold"))
+        found = rows.join(stored_lookup(self.means), ["_name", "_value", "_fold"], "left")
+        p = F.element_at(F.create_map(*(F.lit(x).cast(t) for f, v in self.overall.items() for x, t in ((f, "int"), (v, "double")))), F.col("_fold"))
+        value = (F.coalesce("_s", F.lit(0)) + p) / (F.coalesce("_n", F.lit(0)) + 1)
+        return found.groupBy(key).agg(*(F.max(F.when(F.col("_name") == c, value)).alias(f"{prefix}{c}") for c in self.columns))

@@ -7,11 +7,11 @@ and test alike, so adding test rows never changes a train result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import DAY_SENTINEL, null_count, ratio, row_mean, row_sum
-from loanframe.operators.attach import attach_lookup
+from loanframe.operators.attach import attach_lookup, stored_lookup
 from loanframe.operators.centers import CenterStats, centroid_distance as centroid_expr, distance, group_means
 from loanframe.operators.centers import mean_fill, mode_distance, modes
 from loanframe.sources.tables import KEY, applicants, columns_matching, read_table
@@ -182,20 +182,23 @@ FROM a, m
 """
 
 
+def age_years() -> Column:
+    return F.floor(-F.col("days_birth") / F.lit(365.25)).cast("int")
+
+
+def age_group() -> Column:
+    """Ten-year age groups from the day of birth; null without one."""
+    label = F.lit("65+")
+    for edge, name in reversed(AGE_EDGES):
+        label = F.when(age_years() < edge, name).otherwise(label)
+    return F.when(age_years().isNotNull(), label)
+
+
 def age_employment_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age group, recent-job flag and positive-days-employed flag from day offsets."""
-    df = applicants(spark, data_dir, ["days_birth", "days_employed"])
-    age = F.floor(-F.col("days_birth") / F.lit(365.25)).cast("int")
-    group = None
-    for edge, label in AGE_EDGES:
-        group = F.when(age < edge, F.lit(label)) if group is None else group.when(age < edge, F.lit(label))
-    group = F.when(age.isNull(), F.lit(None).cast("string")).otherwise(group.otherwise(F.lit("65+")))
     emp = F.col("days_employed")
-    return df.select(
-        KEY,
-        age.alias("age_years"),
-        group.alias("age_group"),
-        (emp > 0).alias("employed_positive"),
+    return applicants(spark, data_dir, ["days_birth", "days_employed"]).select(
+        KEY, age_years().alias("age_years"), age_group().alias("age_group"), (emp > 0).alias("employed_positive"),
         ((emp >= -365) & (emp <= 0)).alias("recent_job"),
     )
 
@@ -311,6 +314,59 @@ FROM a LEFT JOIN g USING (name_income_type)
 """
 
 
+PEER_AMOUNTS = {"credit": "amt_credit", "goods": "amt_goods_price"}
+
+
+def peer_groups() -> dict[str, Column]:
+    """What an applicant is compared with: others of like age, contract, housing and employment."""
+    employed = F.col("days_employed")
+    return {
+        "age": age_group(), "contract": F.col("name_contract_type"), "housing": F.col("name_housing_type"),
+        "employment": F.when(employed > 0, "none").when(employed >= -365, "recent").when(employed.isNotNull(), "longer"),
+    }
+
+
+def peer_group_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit amount and goods price less their training means in each of the applicant's own groups.
+
+    One aggregate over grouping sets gives the means of all groupings in a single pass.
+    """
+    columns = ["amt_credit", "amt_goods_price", "days_birth", "days_employed", "name_contract_type", "name_housing_type"]
+    people = applicants(spark, data_dir, columns).withColumns({f"_{g}": value for g, value in peer_groups().items()})
+    names = [f"_{g}" for g in peer_groups()]
+    means = people.where("is_train").groupingSets([[F.col(n)] for n in names], *map(F.col, names)).agg(
+        *(F.avg(amount).alias(f"mean_{kind}") for kind, amount in PEER_AMOUNTS.items())
+    )
+    means = stored_lookup(means)  # one row per group
+    out = people
+    for group, name in zip(peer_groups(), names):
+        # Rows of the other groupings have null here, and null joins nothing.
+        own = means.where(F.col(name).isNotNull()).select(name, *(F.col(f"mean_{kind}").alias(f"_{kind}_{group}") for kind in PEER_AMOUNTS))
+        out = out.join(own, name, "left")
+    gap = lambda kind, group: (F.col(PEER_AMOUNTS[kind]) - F.col(f"_{kind}_{group}")).alias(f"{kind}_gap_{group}")
+    return out.select(KEY, *(gap(kind, group) for kind in PEER_AMOUNTS for group in peer_groups()))
+
+
+_PEERS = ("age", "contract", "housing", "employment")
+PEER_GROUP_DISTANCE_SQL = f"""
+WITH a AS (
+  SELECT sk_id_curr, amt_credit, amt_goods_price, days_birth, days_employed, name_contract_type, name_housing_type, true AS is_train FROM application_train
+  UNION ALL BY NAME
+  SELECT sk_id_curr, amt_credit, amt_goods_price, days_birth, days_employed, name_contract_type, name_housing_type, false AS is_train FROM application_test
+), g AS (
+  SELECT sk_id_curr, is_train, name_contract_type AS contract, name_housing_type AS housing,
+         CASE WHEN isnan(amt_credit) THEN NULL ELSE amt_credit END AS credit, CASE WHEN isnan(amt_goods_price) THEN NULL ELSE amt_goods_price END AS goods,
+         CASE WHEN days_employed > 0 THEN 'none' WHEN days_employed >= -365 THEN 'recent' WHEN days_employed < -365 THEN 'longer' END AS employment,
+         CASE WHEN y IS NULL THEN NULL WHEN y < 25 THEN '<25' WHEN y < 35 THEN '25-34' WHEN y < 45 THEN '35-44' WHEN y < 55 THEN '45-54'
+              WHEN y < 65 THEN '55-64' ELSE '65+' END AS age
+  FROM (SELECT *, floor(-days_birth / 365.25) AS y FROM a)
+)
+SELECT sk_id_curr, {", ".join(
+    f"CASE WHEN {g} IS NOT NULL THEN {k} - avg({k}) FILTER (WHERE is_train) OVER (PARTITION BY {g}) END AS {k}_gap_{g}" for k in ("credit", "goods") for g in _PEERS
+)} FROM g
+"""
+
+
 def approx_median_distance(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Absolute distance of credit from an approximate training median (rank error <= 1/accuracy)."""
     stats = CenterStats.fit(_train(spark, data_dir), ["amt_credit"], ("approx_median",), approx_accuracy=accuracy)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import folded
-from loanframe.operators.encode import FirstSeenIndex, FrequencyEncode, SortedIndex, ValueEncode
+from loanframe.operators.encode import FirstSeenIndex, FrequencyEncode, SortedIndex, TargetEncode, ValueEncode
 from loanframe.operators.ranking import top_k
-from loanframe.sources.tables import KEY, applicants, read_table
+from loanframe.operators.splits import contiguous_folds
+from loanframe.sources.tables import KEY, LABEL, applicants, read_table
 
 
 def _train(spark, data_dir):
@@ -121,3 +122,32 @@ t AS (SELECT organization_type FROM a WHERE organization_type IS NOT NULL GROUP
       ORDER BY count(*) DESC, organization_type LIMIT 10)
 SELECT sk_id_curr, organization_type, is_train FROM a WHERE organization_type IN (SELECT organization_type FROM t)
 """
+
+
+NOMINAL = (
+    "name_contract_type", "code_gender", "flag_own_car", "flag_own_realty", "name_type_suite", "name_income_type", "name_education_type",
+    "name_family_status", "name_housing_type", "occupation_type", "weekday_appr_process_start", "organization_type", "fondkapremont_mode",
+    "housetype_mode", "wallsmaterial_mode", "emergencystate_mode",
+)
+
+
+def nominal_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text column of the applicants as the smoothed default rate of its value among other training applicants."""
+    train = read_table(spark, data_dir, "application_train").select(KEY, LABEL, *NOMINAL)
+    train = train.join(contiguous_folds(train.select(KEY), KEY, 5), KEY)
+    test = read_table(spark, data_dir, "application_test").select(KEY, *NOMINAL).withColumn("fold", F.lit(None).cast("int"))
+    return TargetEncode.fit(train, NOMINAL, LABEL, "fold").apply(train.drop(LABEL).unionByName(test), KEY, "fold")
+
+
+NOMINAL_TARGET_ENCODING_SQL = f"""
+WITH f AS (
+  SELECT sk_id_curr, CAST(CASE WHEN p < (n // 5 + 1) * (n % 5) THEN p // (n // 5 + 1) ELSE n % 5 + (p - (n // 5 + 1) * (n % 5)) // (n // 5) END AS INTEGER) AS fold
+  FROM (SELECT sk_id_curr, row_number() OVER (ORDER BY sk_id_curr) - 1 AS p, count(*) OVER () AS n FROM application_train)
+), t AS (SELECT * FROM application_train JOIN f USING (sk_id_curr)),
+a AS (SELECT sk_id_curr, fold, {", ".join(NOMINAL)} FROM t UNION ALL SELECT sk_id_curr, -1, {", ".join(NOMINAL)} FROM application_test),
+p AS (SELECT i AS fold, (SELECT avg(target) FROM t WHERE fold <> i) AS p FROM range(-1, 5) r(i)){"".join(f""",
+e_{c} AS (SELECT {c} AS v, i AS fold, count(*) AS n, sum(target) AS s FROM t JOIN range(-1, 5) r(i) ON t.fold <> i GROUP BY ALL)""" for c in NOMINAL)}
+SELECT sk_id_curr, {", ".join(f"(coalesce(e_{c}.s, 0) + p) / (coalesce(e_{c}.n, 0) + 1) AS te_{c}" for c in NOMINAL)}
+FROM a JOIN p ON a.fold = p.fold
+{" ".join(f"LEFT JOIN e_{c} ON e_{c}.fold = a.fold AND e_{c}.v IS NOT DISTINCT FROM a.{c}" for c in NOMINAL)}
+"""

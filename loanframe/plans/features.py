@@ -3,19 +3,19 @@
 Text columns become integer codes learned on the training applicants. The code table of
 all text columns is one distributed aggregate; when it is small (checked by counting) it
 is applied as literal maps inside the projection, otherwise by joins. Detail tables are
-reduced to one row per applicant in a single aggregate each (counts, category shares
-fused into means, numeric means) before any join.
+reduced to one row per applicant (counts, numeric means, and a map with the share of every
+category) before any join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanframe.functions.exprs import null_count, row_sum, snake
-from loanframe.operators.aggregate import category_lists, distinct_rows
+from loanframe.functions.exprs import null_count, row_sum
+from loanframe.operators.aggregate import distinct_rows
 from loanframe.operators.centers import CenterStats
 from loanframe.operators.ranking import row_numbers
 from loanframe.plans.applicant import (
@@ -84,34 +84,54 @@ def apply_text_codes(
     return out_df
 
 
-def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        k = seen.get(n, 0)
-        out.append(n if k == 0 else f"{n}_{k + 1}")
-        seen[n] = k + 1
-    return out
-
+def category_shares(detail: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
+    """(key, column_name, category, share): the share of the key's rows that hold each value of each text column.
 
-def detail_profile(detail: DataFrame, prefix: str, keys: Sequence[str], max_categories: int = 200) -> DataFrame:
-    """Per applicant: row count, share of every text category, mean of every numeric column."""
-    text = text_columns(detail, exclude=keys)
-    numeric = numeric_columns(detail, exclude=keys)
-    cats = category_lists(detail, text, max_categories)
-    share_specs = [(c, v) for c in text for v in cats[c]]
-    share_names = _unique_names([f"{prefix}{c}_{snake(v) or 'blank'}" for c, v in share_specs])
-    shares = [
-        F.avg(F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0))).alias(n)
-        for (c, v), n in zip(share_specs, share_names)
-    ]
-    # A column with more values than get a share of their own: the others share one.
-    shares += [
-        F.avg(F.coalesce((~F.col(c).isin(cats[c])).cast("double"), F.lit(0.0))).alias(f"{prefix}{c}_other_values")
-        for c in text if len(cats[c]) == max_categories
-    ]
-    means = [F.avg(F.col(c).cast("double")).alias(f"{prefix}mean_{c}") for c in numeric]
-    return detail.groupBy(KEY).agg(F.count("*").alias(f"{prefix}count"), *shares, *means)
+    Missing values count in the denominator only. Every value has its own row, however many there are.
+    """
+    counts = _stack(detail, columns, keep=[key]).groupBy(key, "name", "value").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(key, "name"))
+    return counts.withColumn("share", share).where("value IS NOT NULL").select(key, F.col("name").alias("column_name"), F.col("value").alias("category"), "share")
+
+
+def share_maps(shares: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per key with a sparse vector of all its shares: a map from ``column=category`` to the share."""
+    entry = F.struct(F.concat_ws("=", "column_name", "category"), "share")
+    return shares.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
+
+
+def detail_profile(detail: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
+    """Per applicant: row count, mean of every numeric column, and a map with the share of every text category."""
+    means = [F.avg(F.col(c).cast("double")).alias(f"{prefix}mean_{c}") for c in numeric_columns(detail, exclude=keys)]
+    profile = detail.groupBy(KEY).agg(F.count("*").alias(f"{prefix}count"), *means)
+    shares = share_maps(category_shares(detail, text_columns(detail, exclude=keys)))
+    return profile.join(shares.withColumnRenamed("shares", f"{prefix}shares"), KEY, "left")
+
+
+def detail_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of every category of every text column in each applicant's previous applications and bureau credits."""
+    details = {"prev": read_table(spark, data_dir, "previous_application"), "bureau": distinct_rows(read_table(spark, data_dir, "bureau"))}
+    parts = [category_shares(d, text_columns(d)).select(KEY, F.lit(name).alias("source"), "column_name", "category", "share") for name, d in details.items()]
+    return parts[0].unionByName(parts[1])
+
+
+DETAIL_CATEGORY_SHARES_SQL = """
+WITH long AS (
+  SELECT 'prev' AS source, * FROM (UNPIVOT (SELECT * FROM previous_application) ON
+      name_contract_type, weekday_appr_process_start, flag_last_appl_per_contract, name_cash_loan_purpose, name_contract_status,
+      name_payment_type, code_reject_reason, name_client_type, name_goods_category, name_portfolio, name_product_type, channel_type,
+      name_seller_industry, name_yield_group, product_combination
+    INTO NAME column_name VALUE category)
+  UNION ALL BY NAME
+  SELECT 'bureau' AS source, * FROM (UNPIVOT (SELECT DISTINCT * FROM bureau) ON credit_active, credit_currency, credit_type
+    INTO NAME column_name VALUE category)
+), rows AS (
+  SELECT 'prev' AS source, sk_id_curr, count(*) AS total FROM previous_application GROUP BY ALL
+  UNION ALL SELECT 'bureau', sk_id_curr, count(*) FROM (SELECT DISTINCT * FROM bureau) GROUP BY ALL
+)
+SELECT sk_id_curr, source, column_name, category, count(*) / total AS share FROM long JOIN rows USING (source, sk_id_curr)
+GROUP BY sk_id_curr, source, column_name, category, total
+"""
 
 
 def coded_applicants(spark: SparkSession, data_dir: str, kind: str = "first_seen", added: dict | None = None) -> DataFrame:
