@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanframe.functions.exprs import ratio
 from loanframe.operators.aggregate import distinct_rows, distinct_with_null, group_mean, latest_per_key
+from loanframe.operators.summaries import running_figures, summarise_deliveries
+from loanframe.session import fresh_dir
 from loanframe.sources.tables import KEY, read_table
 
 CARD_KEY = ("sk_id_prev", "months_balance")
@@ -182,3 +184,47 @@ SELECT source, vintage, age, count(*) AS n_loans, count(*) FILTER (WHERE bad - v
        count(*) FILTER (WHERE bad - vintage <= age) / count(*) AS share_ever_30
 FROM a JOIN l USING (source, vintage) GROUP BY ALL
 """
+
+
+def _stage(days_past_due: Column) -> Column:
+    stage = F.lit("0")
+    for least, name in ((1, "1-29"), (30, "30-59"), (60, "60-89"), (90, "90+")):
+        stage = F.when(days_past_due >= least, name).otherwise(stage)
+    return stage
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often loans move from one stage of delay to another from one month to the next."""
+    pos = pos_rows(spark, data_dir).select(F.lit("pos").alias("source"), *CARD_KEY, "sk_dpd")
+    card = valid_card_rows(spark, data_dir, ["sk_dpd"]).select(F.lit("card").alias("source"), *CARD_KEY, "sk_dpd")
+    months = pos.union(card).groupBy("source", *CARD_KEY).agg(_stage(F.max("sk_dpd")).alias("from_stage"))
+    loan = Window.partitionBy("source", "sk_id_prev").orderBy("months_balance")  # a few hundred months at most
+    follows = F.lead("months_balance").over(loan) == F.col("months_balance") + 1
+    moves = months.withColumn("to_stage", F.when(follows, F.lead("from_stage").over(loan))).where("to_stage IS NOT NULL")
+    counts = moves.groupBy("source", "from_stage", "to_stage").agg(F.count("*").alias("n_moves"))
+    return counts.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("source", "from_stage")))
+
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH r AS (SELECT 'pos' AS source, sk_id_prev, months_balance AS m, sk_dpd FROM pos_cash_balance
+           UNION ALL SELECT 'card', sk_id_prev, months_balance, sk_dpd FROM {_VALID_CARD}),
+s AS (SELECT source, sk_id_prev, m, CASE WHEN max(sk_dpd) >= 90 THEN '90+' WHEN max(sk_dpd) >= 60 THEN '60-89' WHEN max(sk_dpd) >= 30 THEN '30-59'
+             WHEN max(sk_dpd) >= 1 THEN '1-29' ELSE '0' END AS stage FROM r GROUP BY ALL)
+SELECT a.source, a.stage AS from_stage, b.stage AS to_stage, count(*) AS n_moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.source, a.stage) AS share
+FROM s a JOIN s b ON a.source = b.source AND a.sk_id_prev = b.sk_id_prev AND b.m = a.m + 1
+GROUP BY a.source, a.stage, b.stage
+"""
+
+
+def delivery_running_profile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Running row count, distinct loans and quantiles of open instalments, month by month of delivery.
+
+    Every month's rows are reduced once to a stored summary of a few kilobytes; the running figures come
+    from the summaries alone. ``store`` keeps them between runs (a fresh folder when not given).
+    """
+    store = store or fresh_dir(spark, "delivery_profile")
+    summarise_deliveries(pos_rows(spark, data_dir), store, "loaded_at", "sk_id_prev", "cnt_instalment_future")
+    return running_figures(spark, store).select(
+        "load_month", "n_rows", F.col("n_ids").alias("approx_loans"), F.col("median").alias("approx_median_future"), F.col("p90").alias("approx_p90_future")
+    )

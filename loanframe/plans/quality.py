@@ -177,13 +177,12 @@ def card_balance_upsert(spark: SparkSession, data_dir: str, target: str | None =
 
     ``target`` is the keyed table (a fresh one under the work folder when not given). The
     merge keeps the largest ``loaded_at`` per key, so batches may arrive in any order and a
-    repeated merge changes nothing; the deliveries are added beside the older rows.
+    repeated merge changes nothing.
     """
     target = target or fresh_dir(spark, "card_balance")
     rows = read_table(spark, data_dir, "credit_card_balance").select(*CARD_COLUMNS)
-    keys, order = ["sk_id_prev", "months_balance"], ["loaded_at"]
-    upsert_latest(spark, rows, target, keys, order)
-    return read_keyed(spark, target, keys, order).select(*CARD_COLUMNS)
+    upsert_latest(spark, rows, target, ["sk_id_prev", "months_balance"], ["loaded_at"])
+    return read_keyed(spark, target).select(*CARD_COLUMNS)
 
 
 CARD_BALANCE_UPSERT_SQL = f"""

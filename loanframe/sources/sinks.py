@@ -1,29 +1,21 @@
 """Job outputs: score files and keyed tables that later deliveries update.
 
-A keyed table is a folder of runs. Every upsert adds one run that holds only its own rows, so
-a small delivery costs a small write however large the table is, and nothing that readers or a
-retry rely on is ever changed in place. A run counts once Spark has marked it complete: a job
-that dies while writing leaves a folder that nobody reads. Reading keeps, per key, the row
-with the largest order value, so merging older rows never replaces newer ones and merging the
-same rows twice changes nothing. When several runs of similar size have piled up they are
-merged into one, as in a log-structured table: a table has few runs, and a row is rewritten
-only as often as the table has grown several-fold.
+A keyed table is a folder of snapshots. A delivery is one Spark job: it joins the last snapshot
+with the new rows, keeps the row with the largest order value per key, and writes the next
+snapshot. Merging older rows therefore never replaces newer ones, and merging the same rows twice
+changes nothing. Readers keep the snapshot they began with; a job that dies while writing leaves
+one that Spark hasn't marked complete, which nobody reads.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.operators.aggregate import latest_per_key
 
-RUN_NAME = re.compile(r"run-(\d+)-(\d+)-\w+")
-
 
 def _folder(spark: SparkSession, path: str):
     """The Hadoop path and its file system, which also reach stores that only Spark can read."""
@@ -37,84 +29,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
-@dataclass(frozen=True)
-class Run:
-    """Rows of the upserts ``first`` to ``last``, one row per key."""
+def snapshots(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the complete snapshots, ascending. All but the last may go once no reader uses them."""
+    root, fs = _folder(spark, target)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = sorted(int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot="))
+    return [n for n in numbers if path_exists(spark, f"{target}/snapshot={n}")]
 
-    first: int
-    last: int
-    path: str
 
+def read_keyed(spark: SparkSession, target: str) -> DataFrame:
+    """The last snapshot of a table that ``upsert_latest`` fills: one row per key."""
+    return spark.read.parquet(f"{target}/snapshot={snapshots(spark, target)[-1]}")
 
-def _complete_runs(spark: SparkSession, target: str) -> list[Run]:
-    root, fs = _folder(spark, target)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        match = RUN_NAME.fullmatch(name)
-        if match and path_exists(spark, f"{target}/{name}"):
-            found.append(Run(int(match[1]), int(match[2]), f"{target}/{name}"))
-    return found
-
-
-def current_runs(spark: SparkSession, target: str) -> list[Run]:
-    """The runs that make up the table, oldest first: those that no later merge has taken in."""
-    current: list[Run] = []
-    for run in sorted(_complete_runs(spark, target), key=lambda r: (r.first, -r.last, r.path)):
-        if not current or run.last > current[-1].last:
-            current.append(run)
-    return current
-
-
-def merged_runs(spark: SparkSession, target: str) -> list[str]:
-    """Folders that a later merge has replaced; a retention job may delete them once no reader is left."""
-    current = set(current_runs(spark, target))
-    return sorted(r.path for r in _complete_runs(spark, target) if r not in current)
-
-
-def _read_runs(spark: SparkSession, runs: Sequence[Run], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    rows = spark.read.parquet(*[r.path for r in runs])
-    return rows if len(runs) == 1 else latest_per_key(rows, keys, order)
-
-
-def upsert_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    merge_from: int = 8,
-) -> None:
-    """Merge ``updates`` into the keyed table at ``target``: per key the largest ``order`` wins.
-
-    ``merge_from`` newest runs of similar size are merged into one. A table has one writer at a time.
-    """
-    runs = current_runs(spark, target)
-    number = runs[-1].last + 1 if runs else 1
-    new = Run(number, number, f"{target}/run-{number}-{number}-{uuid.uuid4().hex}")
-    latest_per_key(updates, keys, order).write.mode("errorifexists").parquet(new.path)
-
-    def size(run: Run) -> int:
-        path, fs = _folder(spark, run.path)
-        return fs.getContentSummary(path).getLength()
-
-    similar, total = [new], size(new)
-    for run in reversed(runs):
-        run_size = size(run)
-        if run_size > 4 * total:
-            break
-        similar.insert(0, run)
-        total += run_size
-    if len(similar) >= merge_from:
-        merged = f"{target}/run-{similar[0].first}-{number}-{uuid.uuid4().hex}"
-        _read_runs(spark, similar, keys, order).write.mode("errorifexists").parquet(merged)
-
-
-def read_keyed(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key of the table that ``upsert_latest`` fills with the same ``keys`` and ``order``."""
-    return _read_runs(spark, current_runs(spark, target), keys, order)
+
+def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Merge ``updates`` into the keyed table at ``target``: per key the largest ``order`` wins. A table has one writer at a time."""
+    known = snapshots(spark, target)
+    rows = read_keyed(spark, target).unionByName(updates) if known else updates
+    following = known[-1] + 1 if known else 0
+    latest_per_key(rows, keys, order).write.mode("overwrite").parquet(f"{target}/snapshot={following}")
 
 
 def format_score(col, decimals: int = 8):

@@ -29,7 +29,8 @@ def start_daily_arrivals(
     prefer_rocksdb_state(spark)
     month_first = f"{out_dir}/month_first"
     counts = f"{out_dir}/batch_counts"
-    row = [F.col(c) for c in deliveries.columns]
+    # A hash skips nulls, so whether a value is null is hashed as well.
+    row = [x for c in deliveries.columns for x in (F.col(c), F.col(c).isNull())]
     hashed = deliveries.withColumns({"_h1": F.xxhash64(*row), "_h2": F.xxhash64(F.lit("second"), *reversed(row))})
     unique = hashed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
@@ -44,7 +45,7 @@ def start_daily_arrivals(
             ["months_balance"],
             ["_neg"],
         )
-        first = read_keyed(spark, month_first, ["months_balance"], ["_neg"]).select("months_balance", "first_loaded")
+        first = read_keyed(spark, month_first).select("months_balance", "first_loaded")
         late = F.col("loaded_at") > F.col("first_loaded") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
         daily = (
             rows.join(first, "months_balance", "left")

@@ -12,14 +12,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loanframe.operators.aggregate import category_lists, latest_per_key
+from loanframe.operators.aggregate import latest_per_key
 from loanframe.operators.evaluate import auc_by_group, roc_points
 from loanframe.operators.ranking import row_numbers, running_totals
 from loanframe.operators.splits import contiguous_folds, hashed_fold, holdout_flag
 from loanframe.plans.features import apply_text_codes, fit_text_codes
 from loanframe.session import fresh_dir
 from loanframe.plans.features import detail_profile
-from loanframe.sources.sinks import current_runs, merged_runs, read_keyed, upsert_latest, write_scores
+from loanframe.sources.sinks import read_keyed, upsert_latest, write_scores
 
 
 def _brute_auc(pairs):
@@ -136,21 +136,14 @@ def test_hashed_splits_are_stable_under_repartitioning(spark):
     assert len(counts) == 5 and min(counts) > 850
 
 
-def test_category_lists_bounded(spark):
-    rows = [("a", "x"), ("b", "x"), ("c", None), (None, "y"), ("a", "y")]
-    df = spark.createDataFrame(rows, "p string, q string")
-    assert category_lists(df, ["p", "q"], max_categories=3) == {"p": ["a", "b", "c"], "q": ["x", "y"]}
-    assert category_lists(df, ["p", "q"], max_categories=2) == {"p": ["a", "b"], "q": ["x", "y"]}
-
-
-def test_many_categories_share_the_rest(spark):
-    rows = [(i % 5, i, f"v{i % 300:03}") for i in range(1200)]
-    df = spark.createDataFrame(rows, "sk_id_curr long, id long, kind string")
-    got = detail_profile(df, "d_", ("sk_id_curr", "id"))
-    shares = [c for c in got.columns if c.startswith("d_kind_")]
-    assert len(shares) == 201 and "d_kind_other_values" in shares
-    for r in got.collect():
-        assert sum(r[c] for c in shares) == pytest.approx(1.0)
+def test_every_category_keeps_its_share(spark):
+    rows = [(i % 5, i, f"v{i % 5000}", None if i % 2 else "even") for i in range(10_000)]
+    profile = detail_profile(spark.createDataFrame(rows, "sk_id_curr long, id long, kind string, half string"), "d_", ("sk_id_curr", "id")).collect()
+    shares = {r["sk_id_curr"]: r["d_shares"] for r in profile}
+    assert len({k for s in shares.values() for k in s if k.startswith("kind=")}) == 5000
+    for s in shares.values():
+        assert sum(v for k, v in s.items() if k.startswith("kind=")) == pytest.approx(1.0)
+        assert s["half=even"] == pytest.approx(0.5)
 
 
 @pytest.mark.parametrize("kind", ["first_seen", "sorted"])
@@ -188,38 +181,23 @@ def test_upsert_is_idempotent_and_never_goes_back(spark):
     later = spark.createDataFrame([(1, 3, 11.0), (2, 0, -1.0), (4, 1, 40.0), (4, 1, 40.0)], "k int, t int, v double")
     upsert_latest(spark, later, target, ["k"], ["t"])
     upsert_latest(spark, later, target, ["k"], ["t"])
-    got = sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).select("k", "t", "v").collect()))
+    got = sorted(map(tuple, read_keyed(spark, target).select("k", "t", "v").collect()))
     assert got == [(1, 3, 11.0), (2, 1, 20.0), (3, 2, 30.0), (4, 1, 40.0)]
 
 
-def test_upserts_add_small_runs_and_merge_similar_ones(spark):
-    target = fresh_dir(spark, "test-upsert-runs")
-    big = spark.range(200_000).select(F.col("id").alias("k"), F.lit(0).alias("t"), F.rand(1).alias("v"))
-    upsert_latest(spark, big, target, ["k"], ["t"], merge_from=3)
-    first = current_runs(spark, target)[0]
-    for t in range(1, 6):
-        small = spark.createDataFrame([(1, t, float(t)), (1_000_000 + t, t, 0.0)], "k long, t int, v double")
-        upsert_latest(spark, small, target, ["k"], ["t"], merge_from=3)
-        # the large run is never rewritten for a small delivery
-        assert current_runs(spark, target)[0] == first
-    assert len(current_runs(spark, target)) <= 3
-    assert merged_runs(spark, target)
-    table = read_keyed(spark, target, ["k"], ["t"])
-    assert table.count() == 200_005
-    assert table.where("k = 1").collect()[0]["v"] == 5.0
-
-
-def test_half_written_run_is_ignored(spark):
+def test_half_written_snapshot_is_ignored(spark):
     target = fresh_dir(spark, "test-upsert-stop")
     rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k int, t int, v string")
     upsert_latest(spark, rows, target, ["k"], ["t"])
     # a writer that stopped before its commit: files, but no completion marker
     newer = spark.createDataFrame([(1, 2, "lost")], "k int, t int, v string")
-    newer.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/run-2-2-stopped")
-    assert sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).collect())) == [(1, 1, "a"), (2, 1, "b")]
-    again = spark.createDataFrame([(1, 2, "new")], "k int, t int, v string")
-    upsert_latest(spark, again, target, ["k"], ["t"])
-    assert sorted(map(tuple, read_keyed(spark, target, ["k"], ["t"]).collect())) == [(1, 2, "new"), (2, 1, "b")]
+    newer.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/snapshot=1")
+    before = read_keyed(spark, target)
+    assert sorted(map(tuple, before.collect())) == [(1, 1, "a"), (2, 1, "b")]
+    upsert_latest(spark, spark.createDataFrame([(1, 2, "new")], "k int, t int, v string"), target, ["k"], ["t"])
+    assert sorted(map(tuple, read_keyed(spark, target).collect())) == [(1, 2, "new"), (2, 1, "b")]
+    # whoever began to read the older snapshot can go on
+    assert sorted(map(tuple, before.collect())) == [(1, 1, "a"), (2, 1, "b")]
 
 
 def test_score_file_round_trip(spark):
