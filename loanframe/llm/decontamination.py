@@ -9,27 +9,42 @@ them is aligned inside that band. Nothing within the edit budget is missed.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanframe.llm.text_rows import documents, map_texts
+from loanframe.llm.text_rows import documents, map_texts, spare_name
 
-Q = 12  # bytes of a q-gram
+Q = 12  # characters of a q-gram
 WINDOW = 100
 MAX_EDIT_SHARE = 0.06
 # Benchmark characters whose index is broadcast at once (about 60 bytes of index each); more are taken in further blocks.
 BLOCK_CHARS = 2_000_000
 
-_KEEP = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+def _letter(code: int) -> int:
+    """One byte for a letter, digit or mark, whatever its case; a blank for anything else."""
+    char = chr(code)
+    if not (char.isalnum() or unicodedata.category(char)[0] == "M"):
+        return 32
+    code = ord(char.lower()[0])
+    return code if code < 128 else 128 + code % 128
+
+
+_KEEP = np.array([_letter(code) for code in range(1 << 16)], np.uint8)
+_ASCII = _KEEP[:256].tobytes()
 _BITS, _MIX, _WORD_MIX = 21, np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def plain(text: str) -> bytes:
-    """Lower-case letters and digits with single spaces between words, as UTF-8."""
-    return b" ".join(text.lower().encode("utf-8", "replace").translate(_KEEP).split())
+    """Lower-case letters and digits with single spaces between words, one byte each; others than a-z share 128 values."""
+    if text.isascii():
+        return b" ".join(text.encode().translate(_ASCII).split())
+    code = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    return b" ".join(np.where(code < len(_KEEP), _KEEP[np.minimum(code, len(_KEEP) - 1)], 128 + code % 128).astype(np.uint8).tobytes().split())
 
 
 def edit_budget(length: int) -> int:
@@ -191,6 +206,7 @@ def with_leaks(
     """
     keep = df.columns
     out = df.withColumn(into, F.array().cast("array<bigint>"))
+    more = spare_name(out, "_more")
     for block in benchmark_indexes(benchmark, item_col, item_text_col, block_chars):
         shared = df.sparkSession.sparkContext.broadcast(block)
 
@@ -202,8 +218,8 @@ def with_leaks(
 
             return search
 
-        out = map_texts(out, [*keep, into], text_col, {"_more": "longs"}, make)
-        out = out.withColumn(into, F.array_sort(F.array_union(into, "_more"))).drop("_more")
+        out = map_texts(out, [*keep, into], text_col, {more: "longs"}, make)
+        out = out.withColumn(into, F.array_sort(F.array_union(into, more))).drop(more)
     return out
 
 

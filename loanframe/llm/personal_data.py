@@ -13,18 +13,22 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.llm.tagger import Tagger, codes
-from loanframe.llm.text_rows import documents, map_texts
+from loanframe.llm.text_rows import documents, hashed_sample, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 # Documents whose text surrounds the labelled spans in training, and the number of training windows.
 SAMPLE_ROWS, TRAINING_WINDOWS = 1_500, 5_000
 WINDOW, STRIDE, MARGIN = 96, 64, 24
+# Most characters of one document that go to the driver as surroundings.
+PIECE = 20_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -125,9 +129,9 @@ def training_windows(contexts: list[str], n: int, seed: int = 0) -> tuple[np.nda
 
 def fit_tagger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS, windows: int = TRAINING_WINDOWS, passes: int = 3) -> Tagger:
     """Train on labelled spans set into the text of at most about ``rows`` documents, chosen by a hash of their id."""
-    share = min(1.0, rows / max(1, df.count()))
-    chosen = df.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30)))
-    pieces = chosen.where(F.length(text_col) > 0).select(F.substring(text_col, 1, 2000).alias("piece"))  # surroundings only
+    start = 1 + F.pmod(F.xxhash64(id_col, F.lit(1)), F.greatest(F.length(text_col) - PIECE, F.lit(0)) + 1).cast("int")
+    # Surroundings only: a piece from anywhere in the text.
+    pieces = hashed_sample(df, id_col, rows).where(F.length(text_col) > 0).select(F.substring(text_col, start, F.lit(PIECE)).alias("piece"))
     contexts = sorted(r.piece for r in pieces.collect())
     tags = 2 * len(KINDS) + 1
     allowed = np.array([[b == 0 or b % 2 == 1 or a in (b, b - 1) for b in range(tags)] for a in range(tags)])
@@ -137,8 +141,8 @@ def fit_tagger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", ro
 def _stretches(text: str) -> list[tuple[int, int]]:
     """Parts of a text within reach of a digit or an at sign."""
     hits = [m.start() for m in _TRIGGER.finditer(text)]
-    if "at)" in text.lower() or "at]" in text.lower():
-        hits = sorted(hits + [m.start() for m in _AT.finditer(text)])
+    if spelled := [m.start() for m in _AT.finditer(text)]:
+        hits = sorted(hits + spelled)
     out: list[list[int]] = []
     for at in hits:
         if out and at - MARGIN <= out[-1][1]:
@@ -184,7 +188,9 @@ def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list, list]
     found = tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
     out = []
     for text, own, more in zip(texts, base, found):
-        new = [x for x in more if _plausible(x[1], text[x[0] : x[2]]) and not any(s < x[2] and x[0] < e for s, _, e in own)]
+        starts, reach = [s for s, _, _ in own], [0, *accumulate((e for _, _, e in own), max)]
+        # A pattern match overlaps if one of those that begin before the new span's end reaches past its start.
+        new = [x for x in more if _plausible(x[1], text[x[0] : x[2]]) and reach[bisect_left(starts, x[2])] <= x[0]]
         out.append((own, sorted(own + new)))
     return out
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.llm.boosting import BoostedTrees, fit_logistic, fit_trees, sigmoid
-from loanframe.llm.text_rows import documents, map_texts
+from loanframe.llm.text_rows import documents, hashed_sample, map_texts, spare_name
 
 # Labelled documents, and as many unlabelled ones, that the classifiers are fitted on; all documents are scored.
 SAMPLE_ROWS = 24_000
@@ -93,22 +93,17 @@ def co_train(content: np.ndarray, metadata: np.ndarray, label: np.ndarray) -> Qu
     return model
 
 
-def _share_of(df: DataFrame, id_col: str, rows: int) -> DataFrame:
-    """At most about ``rows`` rows of ``df``, chosen by a hash of their id; all if there are no more."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30)))
-
-
 def fit_quality(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Co-train on at most about ``rows`` labelled documents and as many unlabelled ones.
 
     The two are chosen apart, so the labels used don't get fewer as unlabelled documents are added.
     """
+    df = df.select(*dict.fromkeys([id_col, text_col, "lang", "source", "n_chars"]))
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("double").alias("_label"))
     # Labels of documents that aren't in ``df`` don't count towards the bound.
-    used = _share_of(df.select(id_col).join(known, id_col), id_col, rows).distinct()
+    used = hashed_sample(df.select(id_col).join(known, id_col), id_col, rows).distinct()
     labelled = df.join(F.broadcast(used), id_col)  # ``used`` is bounded by ``rows``
-    free = _share_of(df, id_col, rows).join(known, id_col, "left_anti").withColumn("_label", F.lit(None).cast("double"))
+    free = hashed_sample(df, id_col, rows).join(known, id_col, "left_anti").withColumn("_label", F.lit(None).cast("double"))
     chosen = labelled.unionByName(free).withColumn("_meta", metadata_features())
     sample = map_texts(chosen, [id_col, "_meta", "_label"], text_col, {"_content": "doubles"}, lambda: lambda texts: [[content_features(t) for t in texts]])
     got = sample.orderBy(id_col, "_content").select("_content", "_meta", "_label").toPandas()
@@ -123,11 +118,12 @@ def with_quality(df: DataFrame, model: QualityModel | None, text_col: str = "tex
         return df.withColumn(into, F.lit(1.0))
     shared = df.sparkSession.sparkContext.broadcast(model)
     make = lambda: lambda texts: [np.clip(shared.value.content.log_odds(np.array([content_features(t) for t in texts])), -8, 8)]
-    seen = map_texts(df, df.columns, text_col, {"_content": "double"}, make).withColumn("_meta", metadata_features())
+    content, meta = spare_name(df, "_content"), spare_name(df, "_meta")
+    seen = map_texts(df, df.columns, text_col, {content: "double"}, make).withColumn(meta, metadata_features())
     weights = F.array(*(F.lit(float(w)) for w in model.metadata[:-1]))
-    other = F.aggregate(F.zip_with("_meta", weights, lambda a, b: a * b), F.lit(float(model.metadata[-1])), lambda a, b: a + b)
+    other = F.aggregate(F.zip_with(meta, weights, lambda a, b: a * b), F.lit(float(model.metadata[-1])), lambda a, b: a + b)
     a, b, c = map(float, model.weights)
-    return seen.withColumn(into, 1 / (1 + F.exp(-(a * F.col("_content") + b * other + c)))).drop("_content", "_meta")
+    return seen.withColumn(into, 1 / (1 + F.exp(-(a * F.col(content) + b * other + c)))).drop(content, meta)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanframe.llm.text_rows import documents
+from loanframe.llm.text_rows import documents, spare_name
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_MIN_VALUE = 12
@@ -115,13 +115,14 @@ def with_secrets(df: DataFrame, ratios: list[float], text_col: str = "text", int
         F.filter(_found(text, ASSIGN, "assign", F.lit(2)), lambda s: F.length(s["value"]) >= ASSIGN_MIN_VALUE),
         _found(text, ACCESS, "access"), _found(text, HEX, "hex"),
     )
-    more = df.withColumns({"_base": base, "_other": _found(text, CANDIDATE, "random")})
+    known, other = spare_name(df, "_base"), spare_name(df, "_other")
+    more = df.withColumns({known: base, other: _found(text, CANDIDATE, "random")})
     random = F.filter(
-        "_other",
-        lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (log_ratio(s["value"], ratios) > MIN_LOG_RATIO),
+        other,
+        lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (log_ratio(s["value"], ratios) > MIN_LOG_RATIO),
     )
-    spans = F.array_sort(F.transform(F.concat("_base", random), lambda s: F.struct(s["start"], s["kind_no"], s["end"])))
-    return more.withColumn(into, spans).drop("_base", "_other")
+    spans = F.array_sort(F.transform(F.concat(known, random), lambda s: F.struct(s["start"], s["kind_no"], s["end"])))
+    return more.withColumn(into, spans).drop(known, other)
 
 
 def _listed(spans: Column) -> Column:
@@ -145,7 +146,8 @@ def find_secrets(df: DataFrame, ratios: list[float], id_col: str = "doc_id", tex
 
 def redact_secrets(df: DataFrame, ratios: list[float], text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """``df`` with every secret in its text replaced by ``mark``; overlapping spans become one mark. Null texts stay null."""
-    found = with_secrets(df, ratios, text_col, "_spans")
+    spans = spare_name(df, "_spans")
+    found = with_secrets(df, ratios, text_col, spans)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(acc, s):
@@ -153,8 +155,8 @@ def redact_secrets(df: DataFrame, ratios: list[float], text_col: str = "text", m
         added = F.concat(acc["out"], F.substring(text_col, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, added).otherwise(acc["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", start, step, lambda acc: F.concat(acc["out"], F.substring(F.col(text_col), acc["at"] + 1, F.length(text_col))))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text_col))).drop("_spans")
+    clean = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(F.col(text_col), acc["at"] + 1, F.length(text_col))))
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(F.col(text_col))).drop(spans)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

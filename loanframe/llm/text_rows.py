@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanframe.session import fresh_dir
@@ -26,6 +27,24 @@ def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def hashed_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """At most about ``rows`` rows of ``df``, chosen by a hash of their id; all that have an id if there are no more.
+
+    Rows without id are never chosen: they share one hash, so they would come all together or not at all.
+    """
+    known = df.where(F.col(id_col).isNotNull())
+    share = min(1.0, rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30)))
+
+
 def map_texts(
     df: DataFrame,
     keep: Sequence[str],

@@ -24,7 +24,7 @@ from loanframe.llm.text_rows import SLICE_ROWS, documents, map_texts, save
 
 # Labelled documents that the classifier is fitted on; the language model counts every document.
 SAMPLE_ROWS = 10_000
-MAX_WORDS = 300
+MAX_WORDS = 2_000
 # Evidence (log-likelihood ratio statistic) that a word's presence depends on the label.
 MIN_EVIDENCE = 25.0
 # A missed toxic document counts as much as this many clean ones called toxic.
@@ -41,6 +41,7 @@ REPLACED, SEPARATED, REPEATED, NOISE = -1.0, -0.7, -0.5, -6.0
 _EDGE = r"""(?:([^\w\s])\{0}+|[.,;:?"'()\[\]<>&%#*~^=/\\_-])+"""
 DECORATION = re.compile(f"^{_EDGE.format(1)}|{_EDGE.format(2)}$")
 REPETITION = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 REMEMBERED = 300_000
 
@@ -64,6 +65,11 @@ def trigram_counts(df: DataFrame, text_col: str) -> DataFrame:
     return df.select(text_col).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def bare(word: str) -> str:
+    """A word without accents and doubled letters."""
+    return DOUBLED.sub(r"\1", "".join(LOOKS_LIKE.get(c, c)[0] for c in word))
+
+
 @dataclass
 class Restorer:
     """Most likely words behind written tokens; ``known`` words are made likely, so disguises of them are found."""
@@ -72,6 +78,7 @@ class Restorer:
     known: list[str] = field(default_factory=list)
 
     def __post_init__(self):
+        self.plain, self.beginnings = set(self.known), {bare(w)[:4] for w in self.known}
         counts = self.counts.astype(float).reshape(27, 27, 27) + 0.1
         extra = 0.002 * counts.sum()
         for word in self.known:
@@ -109,8 +116,11 @@ class Restorer:
     def restore(self, token: str) -> str:
         """The word behind a lower-case token without white space."""
         core = token if token.isalpha() else DECORATION.sub("", token)
-        return core if core.isalpha() and not REPETITION.search(core) else self.decode(core)
-
+        if not core.isalpha() or REPETITION.search(core):
+            return self.decode(core)
+        # Accents and doubled letters are mostly real; they are doubted where they may hide a known word.
+        doubtful = bare(core)[:4] in self.beginnings and (not core.isascii() or DOUBLED.search(core))
+        return self.decode(core) if doubtful and not any(core[:n] in self.plain for n in range(1, len(core) + 1)) else core
 
     def words(self, token: str) -> list[str]:
         """The words behind a token, or behind a run of single characters with blanks between them."""

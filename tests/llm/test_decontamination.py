@@ -78,3 +78,12 @@ def test_leaks_of_odd_rows(spark):
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.leaked_items) for r in got) == want
     assert with_leaks(df.limit(0), benchmark).count() == 0
     assert with_leaks(df, benchmark.limit(0)).where("size(leaked_items) > 0").count() == 0
+
+
+def test_typographic_marks_do_not_hide_a_copy(spark):
+    text = "“Don’t wait,” she said—“the ‘old’ harbour closes at nine…” Nobody in the whole town had ever seen it open any later than that."
+    plainly = text.translate(str.maketrans({"“": '"', "”": '"', "’": "'", "‘": "'", "—": " - ", "…": "..."}))
+    item = spark.createDataFrame([(1, text), (2, "".join(chr(0x4E00 + 37 * i % 9000) for i in range(400)))], "item_id long, text string")
+    shared = item.collect()[1].text
+    docs = spark.createDataFrame([(1, "Before. " + plainly), (2, "开头" + shared[50:84] + "结束"), (3, "开头" + shared[50:170])], "doc_id long, text string")
+    assert {r.doc_id: r.leaked_items for r in with_leaks(docs, item).collect()} == {1: [1], 2: [], 3: [2]}

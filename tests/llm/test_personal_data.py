@@ -4,10 +4,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from loanframe.llm.personal_data import KINDS, all_spans, find_personal_data, fit_tagger, passes_luhn, pattern_spans, training_windows
+from loanframe.llm.personal_data import KINDS, _stretches, all_spans, find_personal_data, fit_tagger, passes_luhn, pattern_spans, training_windows
 from loanframe.llm.tagger import Tagger
-from loanframe.llm.text_rows import documents
+from loanframe.llm.text_rows import documents, hashed_sample
 
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -83,3 +84,15 @@ def test_unusual_spellings_and_odd_rows(spark, tagger):
     got = sorted((r.doc_id or 0, r.n_email, r.n_ip, r.spans) for r in find_personal_data(df, tagger).collect())
     assert got == [(0, 1, 0, "email:0:6"), (1, 0, 0, ""), (1, 0, 0, ""), (2, 0, 0, ""), (3, 0, 1, "ip:350001:350008")]
     assert find_personal_data(df.limit(0), None).count() == 0
+
+
+def test_spelled_out_addresses_are_read():
+    # A made-up address.
+    text = "Write to jo ( at ) host (dot) org soon, " + "more words " * 30
+    assert any(a <= text.index("( at )") < b for a, b in _stretches(text))
+
+
+def test_samples_leave_out_rows_without_id(spark):
+    df = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"))
+    chosen = hashed_sample(df, "doc_id", 100)
+    assert 50 < chosen.count() < 200 and chosen.where("doc_id IS NULL").count() == 0

@@ -60,3 +60,10 @@ def test_toxicity_of_odd_rows(spark, model):
     assert with_toxicity(df.limit(0), model, ["doc_id"]).count() == 0
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert document_toxicity(spark, odd).count() == documents(spark, odd).count()
+
+
+def test_accents_and_doubled_letters_are_seen_through():
+    counts = np.ones(27**3)
+    restorer = Restorer(counts, ["rascal"])
+    # Made-up disguises of a known word; ordinary words keep their doubled letters.
+    assert [restorer.restore(t) for t in ("ràscal", "raascal", "rasccal", "letter", "über")] == ["rascal", "rascal", "rascal", "letter", "über"]
