@@ -15,30 +15,34 @@ from loanframe.llm.packing import pack_documents
 from loanframe.llm.quality import KEEP_FROM, fit_quality, with_quality
 from loanframe.llm.secret_scan import fit_markov_ratio, identifier_samples, redact_secrets
 from loanframe.llm.simhash import near_duplicates
-from loanframe.llm.text_rows import documents, save
+from loanframe.llm.text_rows import documents, save, spare_name
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
     model = fit_quality(docs, documents(spark, data_dir, "labels"))
-    return with_quality(docs, model).where(F.col("quality_score") >= KEEP_FROM).select(*docs.columns)
+    score = spare_name(docs, "quality_score")
+    return with_quality(docs, model, into=score).where(F.col(score) >= KEEP_FROM).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies (three-word shingles, two bits).
 
-    Of repeated rows with one id, one stays. Rows without id belong to no group: of equal ones, one stays.
+    An id that comes with different texts stands for as many documents, so a text of its own is never
+    lost because another one with its id is a copy. A document without id stays only where its group has no other.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.unionByName(docs.where("doc_id IS NULL").distinct())
+    row = spare_name(docs, "_row")
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    docs = docs.withColumn(row, key)
+    first = near_duplicates(docs, row, shingle_words=3, max_distance=2).where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return docs.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark text."""
-    found = with_leaks(docs, documents(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaked_items") == 0).select(*docs.columns)
+    leaked = spare_name(docs, "leaked_items")
+    found = with_leaks(docs, documents(spark, data_dir, "benchmark"), into=leaked)
+    return found.where(F.size(leaked) == 0).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
