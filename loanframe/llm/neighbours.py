@@ -2,10 +2,10 @@
 
 The vector space is cut into lists of similar size, each with a centroid. Only centroids are
 held in memory, with a graph that links near ones; a vector finds its lists by walking that
-graph. Vectors near a border are posted to several lists, and a query reads the lists with the
-nearest centroids. How many it has to read depends on the table, so that is measured: for a
-sample of queries the true neighbours are found by comparing all vectors, and every query reads
-as many lists as find the wanted share of those. Posting lists live in a Spark shuffle and are
+graph. Vectors near a border are posted to several lists. A query reads every list whose centroid
+is within some ratio of the nearest one's distance. Which ratio it takes depends on the table, so
+that is measured: for a sample of queries the true neighbours are found by comparing all vectors,
+and the ratio is the least that finds the wanted share of those. Posting lists live in a Spark shuffle and are
 searched block by block, so no list has to fit into one task.
 """
 
@@ -30,6 +30,8 @@ POST_RATIO, POST_LISTS = 1.1, 3
 # Share of the true neighbours that the lists read must hold, and the queries on which that is measured.
 RECALL, TRIAL_QUERIES = 0.97, 200
 GRAPH_LINKS, BEAM = 24, 20
+# Lists that the graph is first asked for on behalf of a query.
+FIRST_LISTS = 32
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
 
@@ -122,31 +124,40 @@ def _posted(df: DataFrame, graph) -> DataFrame:
     return df.mapInArrow(run, "list long, id long, vec array<double>")
 
 
-def _asked(df: DataFrame, graph, most: int) -> DataFrame:
-    """Rows of (id, vec), once for each of the ``most`` lists with the nearest centroids."""
+def _asked(df: DataFrame, graph, ratio: float) -> DataFrame:
+    """Rows of (id, vec), once for every list within ``ratio`` of the nearest centroid's distance.
+
+    The graph is asked for more lists until the last one found lies beyond the ratio.
+    """
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 64):
-                b = whole.slice(at, 64)
-                x = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)
-                near = np.argpartition(_squared(x, graph.value.centroids), most - 1, 1)[:, :most]
-                row = pa.array(np.repeat(np.arange(b.num_rows), most))
-                yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), *(c.take(row) for c in b.columns)], names=["list", "id", "vec"])
+            for at in range(0, whole.num_rows, 256):
+                b, most = whole.slice(at, 256), FIRST_LISTS
+                x, open_rows = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1), np.arange(b.num_rows)
+                while len(open_rows):
+                    ids, apart = graph.value.nearest(x[open_rows], most)
+                    enough = (apart[:, -1] > ratio * apart[:, 0]) | (most >= len(graph.value.centroids))
+                    row, col = np.nonzero((apart <= ratio * apart[:, :1]) & enough[:, None])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[row, col]), *(c.take(pa.array(open_rows[row])) for c in b.columns)], names=["list", "id", "vec"])
+                    open_rows, most = open_rows[~enough], 2 * most
 
     return df.mapInArrow(run, "list long, id long, vec array<double>")
 
 
-def lists_to_read(posted: DataFrame, queries: pd.DataFrame, graph, k: int) -> int:
-    """How many of its nearest lists a query must read to find RECALL of the ``k`` true neighbours, measured on ``queries``."""
-    lists = len(graph.value.centroids)
-    if lists == 1 or not len(queries):
-        return lists
+def ratio_to_read(posted: DataFrame, queries: pd.DataFrame, graph, k: int) -> float:
+    """Up to which distance, as a multiple of the nearest centroid's, a query must read lists to find RECALL of the ``k`` true neighbours.
+
+    Measured on ``queries``.
+    """
+    if len(graph.value.centroids) == 1 or not len(queries):
+        return float("inf")
     shared = posted.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), np.stack(queries["vec"])))
 
     def run(batches):
         asked, q = shared.value
-        place = _squared(q, graph.value.centroids).argsort(1).argsort(1)  # of each list in each query's order
+        reach = np.sqrt(_squared(q, graph.value.centroids))  # of each list from each query
+        reach /= np.maximum(reach.min(1, keepdims=True), 1e-300)
         best = None
         for whole in batches:
             for at in range(0, whole.num_rows, 4096):
@@ -154,7 +165,7 @@ def lists_to_read(posted: DataFrame, queries: pd.DataFrame, graph, k: int) -> in
                 own, ids = b.column(0).to_numpy(), b.column(1).to_numpy()
                 apart = _squared(q, b.column(2).flatten().to_numpy().reshape(b.num_rows, -1))
                 apart[asked[:, None] == ids] = np.inf
-                new = [apart, np.tile(ids, (len(q), 1)), place[:, own]]
+                new = [apart, np.tile(ids, (len(q), 1)), reach[:, own]]
                 best = new if best is None else [np.hstack(pair) for pair in zip(best, new)]
                 # A vector stands in up to POST_LISTS lists, so that many rows may be one neighbour.
                 most = min(k * POST_LISTS, best[0].shape[1])
@@ -162,13 +173,13 @@ def lists_to_read(posted: DataFrame, queries: pd.DataFrame, graph, k: int) -> in
                 best = [np.take_along_axis(v, keep, 1) for v in best]
         if best is not None:
             row, col = np.nonzero(np.isfinite(best[0]))
-            yield pa.RecordBatch.from_arrays([pa.array(asked[row]), *(pa.array(v[row, col]) for v in (best[1], best[0], best[2]))], names=["query", "id", "apart", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(asked[row]), *(pa.array(v[row, col]) for v in (best[1], best[0], best[2]))], names=["query", "id", "apart", "reach"])
 
-    near = posted.mapInArrow(run, "query long, id long, apart double, place long")
-    near = near.groupBy("query", "id").agg(F.min("apart").alias("apart"), F.min("place").alias("place"))
+    near = posted.mapInArrow(run, "query long, id long, apart double, reach double")
+    near = near.groupBy("query", "id").agg(F.min("apart").alias("apart"), F.min("reach").alias("reach"))
     nth = F.row_number().over(Window.partitionBy("query").orderBy("apart", "id"))
-    places = near.withColumn("nth", nth).where(F.col("nth") <= k).select("place").toPandas()["place"].to_numpy()  # at most k a query
-    return int(np.quantile(places, RECALL, method="higher")) + 1 if len(places) else lists
+    reaches = near.withColumn("nth", nth).where(F.col("nth") <= k).select("reach").toPandas()["reach"].to_numpy()  # at most k a query
+    return float(np.quantile(reaches, RECALL, method="higher")) * (1 + 1e-9) if len(reaches) else float("inf")
 
 
 def _search(k: int):
@@ -216,7 +227,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 10, id_col: str
     posted = save(_posted(rows.select("id", "vec"), graph), "neighbours")
     queries = rows.where("asks").select("id", "vec")
     trial = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(TRIAL_QUERIES).toPandas().drop_duplicates("id")
-    asked = save(_asked(queries, graph, lists_to_read(posted, trial, graph, k)), "neighbours")
+    asked = save(_asked(queries, graph, ratio_to_read(posted, trial, graph, k)), "neighbours")
     # Crowded lists are split into blocks of vectors and of queries; every pair of blocks is one task's group.
     blocks = (
         posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vs"))

@@ -27,6 +27,7 @@ KINDS = ("assign", "access", "hex", "random")
 # Nats by which "random" must beat "identifier".
 MIN_LOG_RATIO = 12.0
 ALPHABET = 128
+BLOCK = 128
 
 # Common parts of names in source code and configuration, for samples of ordinary identifiers.
 NAME_PARTS = (
@@ -92,7 +93,6 @@ def _found(text: Column, pattern: str, kind: str, length: Column | None = None)
     judged = every if length is None else F.regexp_extract_all(text, F.lit(pattern), length)
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), every.alias("hit"), judged.alias("value"))
     span = "array<struct<start:int,kind_no:int,end:int,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
 
     def step(acc, p):
         begin = acc["at"] + F.length(p["gap"])
@@ -100,7 +100,16 @@ def _found(text: Column, pattern: str, kind: str, length: Column | None = None)
         new = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"), p["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(p["hit"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(new))).alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda acc: acc["spans"])
+    # Appending copies an array, so spans are gathered in blocks: time then grows with the matches, not their square.
+    block = lambda parts, acc, i: F.aggregate(F.slice(parts, i, BLOCK), F.struct(acc["at"].alias("at"), F.array().cast(span).alias("spans")), step)
+    add = lambda acc: lambda done: F.struct(done["at"].alias("at"), F.concat(acc["blocks"], F.array(done["spans"])).alias("blocks"))
+    once = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("blocks"))
+    found = once(parts, lambda parts: F.aggregate(
+        F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), begin,
+        lambda acc, i: once(block(parts, acc, i), add(acc)),
+        lambda acc: F.flatten(acc["blocks"]),
+    ))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(span))
 
 
@@ -111,18 +120,18 @@ def with_secrets(df: DataFrame, ratios: list[float], text_col: str = "text", int
     of them. A null or empty text has no secrets; a text without any costs one pass per pattern.
     """
     text = F.coalesce(df[text_col], F.lit(""))
-    base = F.concat(
-        F.filter(_found(text, ASSIGN, "assign", F.lit(2)), lambda s: F.length(s["value"]) >= ASSIGN_MIN_VALUE),
-        _found(text, ACCESS, "access"), _found(text, HEX, "hex"),
-    )
-    known, other = spare_name(df, "_base"), spare_name(df, "_other")
-    more = df.withColumns({known: base, other: _found(text, CANDIDATE, "random")})
+    assigned, known, other = (spare_name(df, name) for name in ("_assigned", "_base", "_other"))
+    more = df.withColumns({
+        assigned: F.filter(_found(text, ASSIGN, "assign", F.lit(2)), lambda s: F.length(s["value"]) >= ASSIGN_MIN_VALUE),
+        known: F.concat(_found(text, ACCESS, "access"), _found(text, HEX, "hex")), other: _found(text, CANDIDATE, "random"),
+    })
     random = F.filter(
         other,
-        lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (log_ratio(s["value"], ratios) > MIN_LOG_RATIO),
+        # A key or hexadecimal string that touches the span lies inside it; only assignments can reach beyond.
+        lambda s: ~s["value"].rlike(f"{ACCESS}|{HEX}") & ~F.exists(assigned, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (log_ratio(s["value"], ratios) > MIN_LOG_RATIO),
     )
-    spans = F.array_sort(F.transform(F.concat(known, random), lambda s: F.struct(s["start"], s["kind_no"], s["end"])))
-    return more.withColumn(into, spans).drop(known, other)
+    spans = F.array_sort(F.transform(F.concat(assigned, known, random), lambda s: F.struct(s["start"], s["kind_no"], s["end"])))
+    return more.withColumn(into, spans).drop(assigned, known, other)
 
 
 def _listed(spans: Column) -> Column:

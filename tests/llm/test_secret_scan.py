@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -56,3 +57,16 @@ def test_random_strings_are_added_and_redacted(spark, ratios):
     assert rows[1].spans == "random:2:26,assign:51:70"
     texts = {r.doc_id: r.text for r in redact_secrets(df, ratios).collect()}
     assert texts == {1: "é [SECRET] user_account_total_2024 [SECRET]", 2: None, 3: "plain"}
+
+
+def test_time_grows_with_the_matches_not_their_square(spark):
+    # Made-up digests, many in one text.
+    text = lambda n: " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(n))
+    took = []
+    for n in (500, 3_000, 12_000):
+        df = spark.createDataFrame([(1, text(n))], "doc_id long, text string")
+        began = time.perf_counter()
+        row = find_secrets(df, [0.0] * 128 * 128).first()
+        took.append(time.perf_counter() - began)
+        assert row.n_hex == n and row.spans.endswith(f"hex:{33 * (n - 1)}:{33 * n - 1}")
+    assert took[2] < 8 * took[1]
