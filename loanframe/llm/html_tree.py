@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 BLOCKS = frozenset(
@@ -37,18 +38,51 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+class OpenTags:
+    """Names of the open elements, innermost last. Looking one up takes the same time at any depth."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.counts: Counter[str] = Counter()
+
+    def __contains__(self, tag: str) -> bool:
+        return self.counts[tag] > 0
+
+    def open(self, tag: str) -> None:
+        self.tags.append(tag)
+        self.counts[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost ``tag``, which is open, and all inside it."""
+        while True:
+            last = self.tags.pop()
+            self.counts[last] -= 1
+            if last == tag:
+                return
+
+    def ended_by(self, ended: set[str], within: set[str]) -> str | None:
+        """The innermost open tag of ``ended``, unless one of ``within`` is around the place first."""
+        if any(tag in self for tag in ended):
+            for tag in reversed(self.tags):
+                if tag in within:
+                    return None
+                if tag in ended:
+                    return tag
+        return None
+
+
 def _raw_end(page: str, at: int, name: str) -> int:
     end = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
     close = page.find(">", end.start()) if end else -1
     return close + 1 if close >= 0 else len(page)
 
 
-def _skipped_end(page: str, at: int, name: str, around: list[str]) -> int:
+def _skipped_end(page: str, at: int, name: str, around: OpenTags) -> int:
     """Where the content of a skipped element ends that starts at ``at`` inside the open blocks ``around``.
 
     That is after its end tag or, if that is missing, where the block around it ends or the next paragraph, item or cell begins.
     """
-    inside: list[str] = []
+    inside = OpenTags()
     depth, paragraph = 1, -1
     while mark := MARKUP.search(page, at):
         at = mark.end()
@@ -70,22 +104,22 @@ def _skipped_end(page: str, at: int, name: str, around: list[str]) -> int:
                 return missing
         elif tag in BLOCKS and closing:
             if tag in inside:
-                del inside[len(inside) - 1 - inside[::-1].index(tag) :]
+                inside.close(tag)
             elif tag in around:
                 return missing
         elif tag in BLOCKS and tag not in VOID:
-            if not inside and tag in ENDS and ENDS[tag][0] & set(around):
+            if not inside.tags and tag in ENDS and any(t in around for t in ENDS[tag][0]):
                 return missing
-            if not inside and paragraph < 0 and around[-1:] == ["p"]:
+            if not inside.tags and paragraph < 0 and around.tags[-1:] == ["p"]:
                 paragraph = mark.start()
-            inside.append(tag)
+            inside.open(tag)
     return len(page) if paragraph < 0 else paragraph
 
 
 def parse(page: str) -> list[Node]:
     """Nodes in page order, parents first; node 0 is the page. White space in a run is one space; runs without text are left out."""
     nodes = [Node(-1, "body")]
-    stack, run, linked, in_link, at = [0], [], 0, False, 0
+    stack, opened, run, linked, in_link, at = [0], OpenTags(), [], 0, False, 0
 
     def finish() -> None:
         nonlocal linked
@@ -112,7 +146,7 @@ def parse(page: str) -> list[Node]:
         name, closing = (mark[2] or mark[5] or "").lower(), bool(mark[1] or mark[4])
         if name in SKIPPED:
             if not closing and not mark[0].endswith("/>"):
-                at = _raw_end(page, at, name) if name in RAW else _skipped_end(page, at, name, [nodes[i].tag for i in stack[1:]])
+                at = _raw_end(page, at, name) if name in RAW else _skipped_end(page, at, name, opened)
         elif name == "br":
             run.append(" ")
         elif name == "a":
@@ -120,22 +154,17 @@ def parse(page: str) -> list[Node]:
         elif name in BLOCKS:
             finish()
             in_link = False
-            tags = [nodes[i].tag for i in stack]
-            if closing:
-                if name in tags[1:]:
-                    del stack[len(tags) - 1 - tags[::-1].index(name) :]
-            elif name not in ("html", "body"):
-                ended, within = ENDS.get(name, ({"p"}, {"table", "td", "th", "body"}))
-                for i in range(len(tags) - 1, 0, -1):
-                    if tags[i] in within:
-                        break
-                    if tags[i] in ended:
-                        del stack[i:]
-                        break
-                if name not in VOID:
-                    names = " ".join(a or b or c for a, b, c in NAMES.findall(mark[3] or "")).lower()
-                    nodes[stack[-1]].children.append(len(nodes))
-                    nodes.append(Node(stack[-1], name, names))
-                    stack.append(len(nodes) - 1)
+            ended = name if closing and name in opened else None
+            if not closing and name not in ("html", "body"):
+                ended = opened.ended_by(*ENDS.get(name, ({"p"}, {"table", "td", "th"})))
+            if ended:
+                opened.close(ended)
+                del stack[len(opened.tags) + 1 :]
+            if not closing and name not in VOID and name not in ("html", "body"):
+                names = " ".join(a or b or c for a, b, c in NAMES.findall(mark[3] or "")).lower()
+                nodes[stack[-1]].children.append(len(nodes))
+                nodes.append(Node(stack[-1], name, names))
+                stack.append(len(nodes) - 1)
+                opened.open(name)
     finish()
     return nodes

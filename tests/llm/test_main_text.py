@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 
@@ -50,6 +51,31 @@ def test_main_text_of_unseen_pages():
     assert np.mean([a == b for a, b in zip(got, want)]) > 0.85
 
 
+def test_links_of_the_article_stay_and_unknown_adverts_go():
+    story = "<p>" + "It rained for most of the week, so the town closed two bridges. " * 3 + "</p>"
+    around = "<nav><a>Home</a></nav><article><h1>Floods</h1>{}</article><footer>c 2020</footer>"
+    cases = {
+        story + "<h2>Sources</h2><ul><li><a href=x>River report</a></li><li><a href=y>Town minutes</a></li></ul>": ["Sources", "River report", "Town minutes"],
+        story + "<p><a href=z>Read the full report</a></p>": ["Read the full report"],
+        f'<div class="teaser">Subscribe today and read everything for one euro.</div>{story}': [],
+        f'{story}<div class="teaser"><p>Subscribe today and read everything for one euro.</p></div>{story}': texts(story),
+        f'<p class="lead">Two bridges are closed.</p>{story}': ["Two bridges are closed."],
+    }
+    for inside, more in cases.items():
+        got = extract(fit_extractor(), [around.format(inside)])[0].split("\n")
+        assert sorted(got) == sorted(["Floods", *texts(story), *more]), inside
+
+
+def test_time_grows_with_the_page_however_deep_it_is():
+    def seconds(page):
+        start = time.process_time()
+        parse(page)
+        return time.process_time() - start
+
+    for part in ("<div>", "<div><button></button>", "<ul><li>"):
+        assert seconds(part * 40_000) < 5, part
+
+
 def test_given_pages_and_odd_rows(spark):
     pages = documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "pages")
     rows = extract_main_text(pages, ["page_id", "html"]).collect()
