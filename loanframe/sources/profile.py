Count column profiles on typed values, without a join per table

Symptom: csv_source_profile turned every number into text to count distinct values, and joined each table's figures to its column names.
Evidence: on the 0.09 GB tables it took 833 CPU seconds a GB, shuffled 250 MB and planned 21 exchanges and 7 joins; the largest task used 117 MB.
Fix: numbers are grouped as numbers under their column's position, and column names are added without a join, also for tables without rows.
Effect: at 1 GB of input CPU 1559 -> 1167 s, shuffle 2.34 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 5953 -> 4566 s, shuffle 13.28 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 33.65 -> 33.65 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 1569 -> 1105 s, shuffle 2.32 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.56 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def _cell(field: T.StructField) -> Column:
-    """One value as (column name, text that is equal for equal values, number); text is null if missing."""
+    """One value as a whole number, a real number or text; all three are null if it is missing.
+
+    Numbers stay numbers: they take less room than their text and need no formatting.
+    """
     value = F.col(f"`{field.name}`")
-    number = F.lit(None).cast("double")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        value = F.when(~F.isnan(value), F.when(value == 0, F.lit(0.0)).otherwise(value))  # -0 equals 0
-    if isinstance(field.dataType, T.NumericType):
-        number = value.cast("double")
-    text = F.nullif(value.cast("string"), F.lit(""))
-    return F.struct(F.lit(field.name).alias("column_name"), text.alias("value"), number.alias("number"))
+    whole, real, text = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(field.dataType, T.IntegralType):
+        whole = value.cast("long")
+    elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        real = F.when(~F.isnan(value), F.when(value == 0, F.lit(0.0)).otherwise(value)).cast("double")  # -0 equals 0
+    else:
+        text = F.nullif(value.cast("string"), F.lit(""))
+        if isinstance(field.dataType, T.DecimalType):  # its text tells apart what a double can't
+            real = value.cast("double")
+    return F.struct(whole.alias("whole"), real.alias("real"), text.alias("text"))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -28,18 +35,21 @@ def profile_columns(df: DataFrame) -> DataFrame:
     All columns are counted together, one row per distinct value, with partial counts before the
     shuffle, so a very common value costs no more than a rare one.
     """
-    cells = df.select(F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("c")).select("c.*")
-    values = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"), F.first("number").alias("number"))
-    found = values.groupBy("column_name").agg(
+    cells = df.select(F.posexplode(F.array(*[_cell(f) for f in df.schema.fields])).alias("at", "c")).select("at", "c.*")
+    values = cells.groupBy("at", "whole", "real", "text").agg(F.count("*").alias("n"))
+    # A table without rows still has its columns: each gets a missing value that occurs no times.
+    none = df.sparkSession.createDataFrame(pa.table({"at": pa.array(range(len(df.columns)), pa.int32()), "n": pa.array([0] * len(df.columns), pa.int64())}))
+    missing = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
+    number = F.coalesce("real", F.col("whole").cast("double"))
+    found = values.unionByName(none, allowMissingColumns=True).groupBy("at").agg(
         F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_missing"),
-        F.count("value").alias("n_distinct"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
+        F.sum(F.when(missing, F.col("n"))).alias("n_missing"),
+        F.count(F.when(~missing, 1)).alias("n_distinct"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )
-    # A table without rows still has its columns.
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0, ["n_rows", "n_missing", "n_distinct"])
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return found.select(names[F.col("at")].alias("column_name"), "n_rows", "n_missing", "n_distinct", "min_value", "max_value")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -47,6 +47,24 @@ def test_profile_counts_missing_and_distinct_values(spark):
     assert {tuple(r)[1:] for r in empty} == {(0, 0, 0, None, None)}
 
 
+def test_profile_tells_apart_values_that_a_double_or_a_rounded_text_would_merge(spark):
+    rows = [(2**53, "1.10", 0.5, True), (2**53 + 1, "12345678901234567.01", -0.0, True), (None, "12345678901234567.02", 0.0, None), (-1, None, math.nan, False)]
+    df = spark.createDataFrame(rows, "`a.b` long, d string, f double, y boolean").selectExpr("`a.b`", "cast(d as decimal(20, 2)) d", "cast(f as float) f", "y")
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_columns(df.unionAll(df)).collect()}
+    assert got == {
+        "a.b": (8, 2, 3, -1.0, float(2**53)),
+        "d": (8, 2, 3, 1.1, 12345678901234567.0),
+        "f": (8, 2, 2, 0.0, 0.5),
+        "y": (8, 2, 2, None, None),
+    }
+
+
+def test_profile_reads_a_table_once_without_joins_and_keeps_numbers_as_numbers(spark):
+    df = spark.range(10).selectExpr("id", "id / 2 AS half")
+    plan = profile_columns(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1 and "Join" not in plan and "as string" not in plan
+
+
 def test_medians_of_odd_even_and_empty_columns(spark):
     rows = [(1.0, 5.0, None, 2.0), (9.0, 1.0, None, 2.0), (4.0, None, None, 2.0), (4.0, 2.0, None, 7.0), (None, 8.0, None, 2.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
