Measure a centroid once per vector in the walk for neighbour lists

Symptom: op8_neighbours spent most of its time in Python, finding the posting lists of each vector.
Evidence: on 51,282 vectors it took 1,287 CPU seconds a GB, 877 of them in Python. The walk measured a centroid again each time another one linked to it, sorted all candidates at every step, and took whole Arrow batches at once.
Fix: each vector remembers which centroids it has met, merges only candidates that are near enough to stay, and vectors walk in slices of 256. The lists found and their distances are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 418 -> 322 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4536 -> 1584 s, shuffle 2.85 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.04 GB, longest task 245 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 345 -> 296 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -32,6 +32,8 @@ RECALL, TRIAL_QUERIES = 0.97, 200
 GRAPH_LINKS, BEAM = 24, 20
 # Lists that the graph is first asked for on behalf of a query.
 FIRST_LISTS = 32
+# Vectors that walk the graph together.
+WALK_ROWS = 256
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
 
@@ -70,38 +72,44 @@ class CentroidGraph:
             np.argpartition(_squared(centroids[a : a + 512], centroids), n - 1, 1)[:, :n] for a in range(0, len(centroids), 512)
         ])
         # A few far links keep the graph connected between distant groups.
-        far = (np.arange(len(centroids))[:, None] * 31 + np.arange(1, 5) * max(1, len(centroids) // 5)) % len(centroids)
-        return cls(centroids, np.hstack([links, far]))
+        own = np.arange(len(centroids))[:, None]
+        far = (own * 31 + np.arange(1, 5) * max(1, len(centroids) // 5)) % len(centroids)
+        links = np.sort(np.hstack([links, far]), 1)
+        # A link that occurs twice leads back to the centroid itself the second time, which is never new.
+        links[:, 1:] = np.where(links[:, 1:] == links[:, :-1], own, links[:, 1:])
+        return cls(centroids, links)
 
     def nearest(self, x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of about the ``n`` nearest centroids of each row, nearest first, by best-first search."""
+        """Ids and distances of about the ``n`` nearest centroids of each row, nearest first, by best-first search.
+
+        Each row keeps the nearest centroids found so far, in order, and follows the links of the first one not
+        yet opened. A centroid is measured once per row. That takes a flag per row and centroid, so pass rows in slices.
+        """
         width = min(max(BEAM, n + n // 4), len(self.centroids))
         start = np.linspace(0, len(self.centroids) - 1, width).astype(np.int64)
-        found = np.tile(start, (len(x), 1))
         apart = _squared(x, self.centroids[start])
-        opened = np.zeros(found.shape, bool)
+        order = np.argsort(apart, 1, kind="stable")
+        found, apart = start[order], np.take_along_axis(apart, order, 1)
+        opened = ~np.isfinite(apart)
+        met = np.zeros((len(x), len(self.centroids)), bool)
+        met[:, start] = True
         rows = np.arange(len(x))
-        while True:
-            waiting = np.where(opened, np.inf, apart)
-            best = waiting.argmin(1)
-            live = rows[np.isfinite(waiting[rows, best])]
-            if not len(live):
-                break
-            opened[live, best[live]] = True
-            new = self.links[found[live, best[live]]]
-            gap = ((self.centroids[new] - x[live][:, None]) ** 2).sum(2)
-            ids = np.hstack([found[live], new])
-            gaps = np.hstack([apart[live], gap])
-            seen = np.hstack([opened[live], np.zeros(new.shape, bool)])
-            # One entry per centroid, opened ones first; then keep the nearest.
-            order = np.lexsort((~seen, ids))
-            ids, gaps, seen = (np.take_along_axis(v, order, 1) for v in (ids, gaps, seen))
-            gaps[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-            keep = np.argsort(gaps, 1, kind="stable")[:, :width]
-            found[live], apart[live], opened[live] = (np.take_along_axis(v, keep, 1) for v in (ids, gaps, seen))
-            opened |= np.isinf(apart)
-        order = np.argsort(apart, 1, kind="stable")[:, :n]
-        return np.take_along_axis(found, order, 1), np.sqrt(np.take_along_axis(apart, order, 1))
+        while len(rows := rows[~opened[rows].all(1)]):
+            first = opened[rows].argmin(1)
+            opened[rows, first] = True
+            links = self.links[found[rows, first]]
+            row, col = np.nonzero(~met[rows[:, None], links])
+            new = links[row, col]
+            met[rows[row], new] = True
+            gap = np.full(links.shape, np.inf)
+            gap[row, col] = ((self.centroids[new] - x[rows[row]]) ** 2).sum(1)
+            nearer = (gap <= apart[rows, -1:]).any(1)
+            at = rows[nearer]
+            ids, gaps = np.hstack([found[at], links[nearer]]), np.hstack([apart[at], gap[nearer]])
+            seen = np.hstack([opened[at], np.isinf(gap[nearer])])
+            keep = np.lexsort((ids, gaps))[:, :width]
+            found[at], apart[at], opened[at] = (np.take_along_axis(v, keep, 1) for v in (ids, gaps, seen))
+        return found[:, :n], np.sqrt(apart[:, :n])
 
 
 def _usable(vector: str, size: int) -> Column:
@@ -114,8 +122,9 @@ def _posted(df: DataFrame, graph) -> DataFrame:
     """Rows of (id, vec), once for every list within POST_RATIO of the nearest centroid's distance."""
 
     def run(batches):
-        for b in batches:
-            if b.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, WALK_ROWS):
+                b = whole.slice(at, WALK_ROWS)
                 x = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)
                 ids, apart = graph.value.nearest(x, POST_LISTS)
                 row, col = np.nonzero(apart <= POST_RATIO * apart[:, :1])
@@ -132,8 +141,8 @@ def _asked(df: DataFrame, graph, ratio: float) -> DataFrame:
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                b, most = whole.slice(at, 256), FIRST_LISTS
+            for at in range(0, whole.num_rows, WALK_ROWS):
+                b, most = whole.slice(at, WALK_ROWS), FIRST_LISTS
                 x, open_rows = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1), np.arange(b.num_rows)
                 while len(open_rows):
                     ids, apart = graph.value.nearest(x[open_rows], most)

@@ -25,6 +25,28 @@ def test_graph_finds_the_nearest_centroids():
     assert (np.diff(apart, axis=1) >= 0).all()
 
 
+def test_walk_measures_a_centroid_once_per_row():
+    class Counted(np.ndarray):
+        measured = 0
+
+        def __getitem__(self, at):
+            Counted.measured += at.size if isinstance(at, np.ndarray) else 0
+            return np.asarray(super().__getitem__(at))
+
+    x = np.random.default_rng(2).normal(size=(3000, 8))
+    graph = CentroidGraph.of(balanced_centroids(x, 100))
+    graph.centroids = graph.centroids.view(Counted)
+    graph.nearest(x[:50], 3)
+    assert 0 < Counted.measured <= 50 * 100
+
+
+def test_walk_puts_equally_near_centroids_in_order_of_their_ids():
+    centroids = np.repeat(np.arange(5.0), 4)[:, None]
+    found, apart = CentroidGraph.of(centroids).nearest(np.array([[2.0], [0.9]]), 6)
+    assert found.tolist() == [[8, 9, 10, 11, 4, 5], [4, 5, 6, 7, 0, 1]]
+    assert apart == pytest.approx(np.array([[0, 0, 0, 0, 1, 1], [0.1, 0.1, 0.1, 0.1, 0.9, 0.9]]))
+
+
 def test_recall_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_ROWS", 50)
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 40)  # so that lists are split
