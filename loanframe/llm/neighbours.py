Look through vectors only where the neighbour search needs them

Symptom: op8_neighbours looked through every vector in steps that need only its size or a few of the rows.
Evidence: on 51,282 vectors it took 900 CPU seconds a GB, 433 of them in the JVM, read 816,840 rows and shuffled 84 MB, 20 of them to sort a sample that goes to one place anyway.
Fix: sizes come from the stored column, rows that don't ask or aren't sampled are dropped before their vectors are checked, and the sample is sorted where it is used.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 418 -> 322 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4536 -> 1584 s, shuffle 2.85 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.04 GB, longest task 245 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 345 -> 296 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -223,18 +223,20 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 10, id_col: str
     """
     spark = df.sparkSession
     rows = df.select(df[id_col].cast("long").alias("id"), df[vector_col].cast("array<double>").alias("vec"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    sizes = rows.groupBy(F.size("vec").alias("size")).count().where("size > 0").orderBy(F.desc("count"), "size").first()
+    sizes = df.groupBy(F.size(df[vector_col]).alias("size")).count().where("size > 0").orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, n = sizes
-    rows = rows.where(F.col("id").isNotNull() & _usable("vec", size))
+    # Looking through a whole vector costs most, so rows that a step doesn't need are left out before that.
+    usable = F.col("id").isNotNull() & _usable("vec", size)
     share = min(1.0, SAMPLE_ROWS / n)
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(share * (1 << 30))).select("id", "vec").orderBy("id").toPandas()
+    sampled = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(share * (1 << 30))
+    sample = rows.where(sampled).where(usable).select("id", "vec").toPandas().sort_values("id", kind="stable")
     lists = min(MAX_LISTS, max(1, n // LIST_ROWS), max(1, len(sample) // 8))
     points = np.stack(sample["vec"]) if len(sample) else np.zeros((1, size))
     graph = spark.sparkContext.broadcast(CentroidGraph.of(balanced_centroids(points, lists)))
-    posted = save(_posted(rows.select("id", "vec"), graph), "neighbours")
-    queries = rows.where("asks").select("id", "vec")
+    posted = save(_posted(rows.where(usable).select("id", "vec"), graph), "neighbours")
+    queries = rows.where("asks").where(usable).select("id", "vec")
     trial = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(TRIAL_QUERIES).toPandas().drop_duplicates("id")
     asked = save(_asked(queries, graph, ratio_to_read(posted, trial, graph, k)), "neighbours")
     # Crowded lists are split into blocks of vectors and of queries; every pair of blocks is one task's group.

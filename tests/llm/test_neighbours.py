@@ -74,6 +74,14 @@ def test_recall_holds_with_many_lists(spark, monkeypatch):
     assert hits / (10 * 120) >= 0.95
 
 
+def test_order_of_rows_does_not_matter(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 20)
+    x = np.random.default_rng(4).normal(size=(600, 6))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = [nearest_neighbours(spark.createDataFrame(r, "vec_id long, embedding array<double>"), F.col("vec_id") % 30 == 0).collect() for r in (rows, rows[::-1])]
+    assert len(found[0]) == 200 and sorted(found[0]) == sorted(found[1])
+
+
 def test_odd_vectors(spark):
     rows = [(i, [float(i % 7), 1.0]) for i in range(1, 30)] + [(0, [3.0, 1.0]), (0, [3.0, 1.0]), (100, None), (200, [0.0, 0.0]), (300, [float("nan"), 1.0]), (400, [None, 1.0]), (None, [3.0, 1.0]), (500, [1.0]), (600, [float("inf"), 0.0])]
     df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, id int")
