@@ -19,6 +19,17 @@ from loanframe.streaming.source import prefer_rocksdb_state
 LATE_AFTER_DAYS = 15
 
 
+def distinct_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Month and load time of every distinct row.
+
+    The whole row is hashed, but only these columns go on to the shuffle that brings copies together.
+    """
+    # A hash skips nulls, so whether a value is null is hashed as well.
+    row = [x for c in deliveries.columns for x in (F.col(c), F.col(c).isNull())]
+    hashes = F.xxhash64(*row).alias("_h1"), F.xxhash64(F.lit("second"), *reversed(row)).alias("_h2")
+    return deliveries.select("months_balance", "loaded_at", *hashes).dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
+
+
 def start_daily_arrivals(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -29,13 +40,9 @@ def start_daily_arrivals(
     prefer_rocksdb_state(spark)
     month_first = f"{out_dir}/month_first"
     counts = f"{out_dir}/batch_counts"
-    # A hash skips nulls, so whether a value is null is hashed as well.
-    row = [x for c in deliveries.columns for x in (F.col(c), F.col(c).isNull())]
-    hashed = deliveries.withColumns({"_h1": F.xxhash64(*row), "_h2": F.xxhash64(F.lit("second"), *reversed(row))})
-    unique = hashed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("months_balance", "loaded_at").persist()
+        rows = batch.persist()
         firsts = rows.groupBy("months_balance").agg(F.min("loaded_at").alias("first_loaded"))
         # keep the earliest load per month: the largest negated time wins
         upsert_latest(
@@ -55,7 +62,7 @@ def start_daily_arrivals(
         daily.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
         rows.unpersist()
 
-    writer = unique.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = distinct_arrivals(deliveries).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -1,5 +1,6 @@
 """Stream set-up helpers: micro-batch sizing and the state store choice."""
 
+from loanframe.streaming.arrivals import distinct_arrivals
 from loanframe.streaming.source import ROCKSDB_PROVIDER, STATE_PROVIDER, prefer_rocksdb_state, wave_bytes
 
 
@@ -27,3 +28,11 @@ def test_state_store_choice_respects_the_session(spark):
             spark.conf.unset(STATE_PROVIDER)
         else:
             spark.conf.set(STATE_PROVIDER, chosen)
+
+
+def test_distinct_arrivals_keep_rows_that_differ_anywhere_but_only_two_columns(spark):
+    rows = [(1, -3, "x", 5, None), (1, -3, "x", None, 5), (1, -3, "x", 5, None), (None, None, None, None, None), (None, None, None, None, None), (2, -3, "x", 5, None)]
+    df = spark.createDataFrame(rows, "sk_id_prev long, months_balance long, loaded_at string, a long, b long")
+    got = distinct_arrivals(df)
+    assert got.columns == ["months_balance", "loaded_at"]
+    assert sorted(map(tuple, got.collect()), key=str) == [(-3, "x")] * 3 + [(None, None)]
